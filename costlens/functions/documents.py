@@ -80,6 +80,18 @@ def entry_value(entries: Column, key: str) -> Column:
     return F.try_element_at(matches, F.lit(-1))["value"]
 
 
+def entries_map(entries: Column) -> Column:
+    """The entries as a ``map<string, variant>``; on a repeated key the later entry wins.
+
+    Entries are reversed and only the first occurrence of each key is kept,
+    so the map can be built without a duplicate-key policy.
+    """
+    backwards = F.reverse(entries)
+    keys = F.transform(backwards, lambda e: e["key"])
+    unique = F.filter(backwards, lambda e, i: ~F.array_contains(F.slice(keys, F.lit(1), i), e["key"]))
+    return F.map_from_entries(unique)
+
+
 def typed_value(value: Column, data_type: str) -> Column:
     """A variant as a column of ``data_type`` after normalisation."""
     if data_type == "string":
@@ -87,10 +99,58 @@ def typed_value(value: Column, data_type: str) -> Column:
     return F.try_variant_get(value, "$", data_type)
 
 
-def flatten_columns(entries: Column, columns: Mapping[str, str]) -> list[Column]:
-    """One typed column per declared ``name -> type``; a missing key gives NULL."""
-    return [typed_value(entry_value(entries, name), dtype).alias(name)
-            for name, dtype in columns.items()]
+def flatten_columns(record_map: Column, columns: Mapping[str, str]) -> list[Column]:
+    """One typed column per declared ``name -> type`` from an :func:`entries_map`; a
+    missing key gives NULL."""
+    return [typed_value(record_map[name], dtype).alias(name) for name, dtype in columns.items()]
+
+
+def text_schema(columns: Iterable[str], nested: Mapping[str, str] = (),
+                extra: Iterable[str] = ()) -> str:
+    """DDL of a struct that reads declared fields of a JSON object as text.
+
+    Top-level fields are read directly; a field listed in ``nested`` is read
+    from inside the promoted object named there (and from the top level as
+    a fallback). Reading everything as text keeps JSON objects and arrays as
+    their JSON text, booleans as ``true``/``false`` and numbers as written,
+    and a field of an unexpected type never spoils the rest of the record.
+    """
+    nested = dict(nested)
+    objects: dict[str, list[str]] = {}
+    for name, obj in nested.items():
+        objects.setdefault(obj, []).append(name)
+    fields = [f"`{c}`:string" for c in columns if c not in objects]
+    fields += [f"`{obj}`:struct<" + ",".join(f"`{c}`:string" for c in children) + ">"
+               for obj, children in objects.items()]
+    fields += list(extra)
+    return "struct<" + ",".join(fields) + ">"
+
+
+def text_columns(parsed: str, columns: Mapping[str, str],
+                 nested: Mapping[str, str] = ()) -> list[Column]:
+    """Typed columns from the struct column ``parsed`` (read with :func:`text_schema`).
+
+    Text is blank-to-NULL normalised; numbers are cast (NULL when they do
+    not fit the type). A field found inside its promoted object wins over a
+    top-level field of the same name. Each column is one SQL expression, so
+    wide records cost one call per column to declare.
+    """
+    nested = dict(nested)
+    objects = set(nested.values())
+    out = []
+    for name, dtype in columns.items():
+        sources = []
+        if name in nested:
+            sources.append(f"`{parsed}`.`{nested[name]}`.`{name}`")
+        if name not in objects:
+            sources.append(f"`{parsed}`.`{name}`")
+        text = sources[0] if len(sources) == 1 else f"coalesce({', '.join(sources)})"
+        if dtype == "string":
+            value = f"CASE WHEN regexp_like({text}, '^\\\\s*$') THEN NULL ELSE {text} END"
+        else:
+            value = f"try_cast({text} AS {dtype})"
+        out.append(F.expr(value).alias(name))
+    return out
 
 
 def infer_key_types(df: DataFrame, entries_col: str = "entries") -> dict[str, str]:

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from costlens import config
 from costlens.functions.documents import (
-    conform, entry_value, flatten_columns, infer_key_types, parse_record, record_entries,
-    typed_value)
+    conform, entries_map, flatten_columns, infer_key_types, parse_record, record_entries,
+    text_columns, text_schema)
 from costlens.sources.pages import endpoint_records
 
 
@@ -34,11 +34,16 @@ class EntitySpec:
     drop: tuple[str, ...] = ()
     per_workspace: bool = True
     derived: tuple[str, ...] = field(default=("workspace_id", "snapshot_time"))
+    # Columns that live inside a promoted object: column -> object key.
+    nested: dict[str, str] = field(default_factory=dict)
 
 
 JOBS = EntitySpec(
     table="jobs", suffix="/jobs/list", field="jobs",
     key=("job_id",), key_types=("bigint",), promote=("settings", "deployment"),
+    nested={**{c: "settings" for c in ("name", "max_concurrent_runs", "timeout_seconds", "format",
+                                       "schedule", "email_notifications", "tags")},
+            "kind": "deployment", "metadata_file_path": "deployment"},
     columns={
         "job_id": "bigint", "workspace_id": "string", "creator_user_name": "string",
         "created_time": "bigint", "run_as_user_name": "string", "name": "string",
@@ -50,6 +55,9 @@ RUNS = EntitySpec(
     table="job_runs", suffix="/jobs/runs/list", field="runs",
     key=("run_id",), key_types=("bigint",), promote=("state", "schedule"), drop=("tasks",),
     derived=("id", "workspace_id", "snapshot_time"),
+    nested={**{c: "state" for c in ("life_cycle_state", "result_state", "state_message",
+                                    "user_cancelled_or_timedout")},
+            **{c: "schedule" for c in ("quartz_cron_expression", "timezone_id", "pause_status")}},
     columns={
         "id": "string", "workspace_id": "string", "run_id": "bigint", "job_id": "bigint",
         "creator_user_name": "string", "number_in_job": "bigint",
@@ -72,6 +80,8 @@ TASK_COLUMNS = {
 CLUSTERS = EntitySpec(
     table="clusters_pinned", suffix="/clusters/list", field="clusters",
     key=("cluster_id",), key_types=("string",), promote=("cloud_attributes",),
+    nested={c: "cloud_attributes" for c in ("availability", "first_on_demand",
+                                            "spot_bid_max_price")},
     columns={
         "cluster_id": "string", "workspace_id": "string", "cluster_name": "string",
         "spark_version": "string", "node_type_id": "string", "driver_node_type_id": "string",
@@ -102,6 +112,7 @@ INSTANCE_POOLS = EntitySpec(
 DASHBOARDS = EntitySpec(
     table="dashboards_preview", suffix="/sql/dashboards", field="results",
     key=("id",), key_types=("string",), promote=("options",),
+    nested={c: "options" for c in ("folder_node_status", "run_as_role", "parent")},
     columns={
         "id": "string", "workspace_id": "string", "name": "string", "slug": "string",
         "user_id": "bigint", "folder_node_status": "string", "run_as_role": "string",
@@ -125,6 +136,12 @@ WORKSPACE_OBJECTS = EntitySpec(
         "path": "string", "language": "string", "created_at": "bigint",
         "modified_at": "bigint", "snapshot_time": "timestamp"})
 
+TASK_NESTED = {"cluster_id": "cluster_instance", "spark_context_id": "cluster_instance",
+               "life_cycle_state": "state", "result_state": "state", "state_message": "state"}
+TASK_OWN = {k: t for k, t in TASK_COLUMNS.items()
+            if k not in ("task_id", "workspace_id", "job_id", "run_id", "task_index",
+                         "snapshot_time")}
+
 INVENTORY_SPECS = {
     "dlt_pipelines": DLT_PIPELINES,
     "instance_pools": INSTANCE_POOLS,
@@ -133,11 +150,15 @@ INVENTORY_SPECS = {
 }
 
 
-def _keyed_records(pages: DataFrame, spec: EntitySpec, prefix: str) -> DataFrame:
+def _keyed_records(pages: DataFrame, spec: EntitySpec, prefix: str,
+                   extra: dict[str, str] | None = None) -> DataFrame:
+    """Records of the spec's endpoint with their typed key (and ``extra`` fields)."""
     records = endpoint_records(pages, spec.suffix, spec.field, prefix)
-    parsed = records.withColumn("_m", parse_record(F.col("record")))
-    keys = [typed_value(F.col("_m")[k], t).alias(k) for k, t in zip(spec.key, spec.key_types)]
-    return parsed.select("workspace_id", "fetched_at", "record", "_m", *keys)
+    wanted = {**dict(zip(spec.key, spec.key_types)), **(extra or {})}
+    # Parsed once into its own column: every key column reads that one struct.
+    parsed = records.withColumn("_p", F.from_json(F.col("record"), text_schema(wanted)))
+    return parsed.select("workspace_id", "fetched_at", "record",
+                         *text_columns("_p", wanted))
 
 
 def latest_copies(keyed: DataFrame, group: list[str], order: list[Column],
@@ -156,17 +177,34 @@ def latest_copies(keyed: DataFrame, group: list[str], order: list[Column],
                          *[F.col(f"_k.{c}").alias(c) for c in carry])
 
 
-def _flatten(kept: DataFrame, spec: EntitySpec, columns: dict[str, str] | None,
-             extra: list[Column] = ()) -> DataFrame:
+def _flatten(kept: DataFrame, spec: EntitySpec, columns: dict[str, str]) -> DataFrame:
+    """Declared columns of the kept records, read with one native JSON parse each."""
+    wanted = {k: t for k, t in columns.items() if k not in spec.derived}
+    parsed = kept.withColumn("_p", F.from_json(F.col("record"), text_schema(wanted, spec.nested)))
+    read = dict(zip(wanted, text_columns("_p", wanted, spec.nested)))
+    # One projection in the declared order: derived columns come from the
+    # kept copy, the others from the parsed record.
+    ordered = [read[name] if name in read else
+               (F.col(name).cast(dtype) if name in kept.columns else F.lit(None).cast(dtype)).alias(name)
+               for name, dtype in columns.items()]
+    return parsed.select(*ordered)
+
+
+def _flatten_discovered(records: DataFrame, spec: EntitySpec) -> DataFrame:
+    """Every key of the records as a column of its widest observed JSON type.
+
+    Records are parsed into ordered variant maps: promoted objects are
+    replaced by their children, names sanitised, and on a clash the later
+    key wins. One aggregation finds the column types.
+    """
     entries = record_entries(parse_record(F.col("record")), spec.promote, spec.drop)
-    with_entries = kept.withColumn("_e", entries)
-    if columns is None:
-        columns = {"workspace_id": "string", **infer_key_types(with_entries, "_e"),
-                   "snapshot_time": "timestamp"}
+    with_entries = records.withColumn("_e", entries)
+    columns = {"workspace_id": "string", **infer_key_types(with_entries, "_e"),
+               "snapshot_time": "timestamp"}
     wanted = {k: t for k, t in columns.items() if k not in spec.derived}
-    flat = with_entries.select(
-        *[c for c in spec.derived if c in kept.columns], *extra,
-        *[c for c in flatten_columns(F.col("_e"), wanted)])
+    with_map = with_entries.withColumn("_m", entries_map(F.col("_e")))
+    flat = with_map.select(*[c for c in spec.derived if c in records.columns],
+                           *flatten_columns(F.col("_m"), wanted))
     return conform(flat, columns)
 
 
@@ -213,23 +251,21 @@ def tasks_from_kept(kept: DataFrame) -> DataFrame:
 
     Workspace, job and run ids come from the parent run; ``task_index`` is the
     1-based position in the run's task array; ``task_id`` joins workspace,
-    run id, task key and attempt number with ``_``.
+    run id, task key and attempt number with ``_``. A run whose tasks are
+    missing, empty or not an array gives no rows.
     """
-    parent = kept.select(
-        "workspace_id", "run_id", "snapshot_time",
-        F.try_variant_get(parse_record(F.col("record"))["job_id"], "$", "bigint").alias("job_id"),
-        F.try_variant_get(parse_record(F.col("record"))["tasks"], "$",
-                          "array<map<string,variant>>").alias("_tasks"))
+    task_type = "array<" + text_schema(TASK_OWN, TASK_NESTED) + ">"
+    parsed = kept.withColumn("_p", F.from_json(F.col("record"),
+                                               f"struct<job_id:string,tasks:{task_type}>"))
+    parent = parsed.select("workspace_id", "run_id", "snapshot_time",
+                           F.col("_p")["job_id"].try_cast("bigint").alias("job_id"),
+                           F.col("_p")["tasks"].alias("_tasks"))
     tasks = parent.select("workspace_id", "run_id", "job_id", "snapshot_time",
                           F.posexplode("_tasks").alias("_pos", "_t"))
-    entries = record_entries(F.col("_t"), ("cluster_instance", "state"))
-    wanted = {k: t for k, t in TASK_COLUMNS.items()
-              if k not in ("task_id", "workspace_id", "job_id", "run_id", "task_index",
-                           "snapshot_time")}
-    flat = tasks.withColumn("_e", entries).select(
+    flat = tasks.select(
         "workspace_id", "job_id", "run_id", "snapshot_time",
         (F.col("_pos") + 1).cast("bigint").alias("task_index"),
-        *flatten_columns(F.col("_e"), wanted))
+        *text_columns("_t", TASK_OWN, TASK_NESTED))
     with_id = flat.withColumn("task_id", F.concat_ws(
         "_", "workspace_id", F.col("run_id").cast("string"), "task_key",
         F.col("attempt_number").cast("string")))
@@ -262,20 +298,17 @@ def extract_workspace_objects(pages: DataFrame,
     keeps the copy with the greatest ``modified_at`` (NULL lowest), then the
     latest fetch.
     """
-    keyed = _keyed_records(pages, WORKSPACE_OBJECTS, prefix)
-    keyed = keyed.select(
-        "*",
-        F.try_variant_get(F.col("_m")["path"], "$", "string").alias("_path"),
-        F.try_variant_get(F.col("_m")["object_type"], "$", "string").alias("_type"),
-        F.try_variant_get(F.col("_m")["modified_at"], "$", "bigint").alias("_modified"))
-    segments = F.filter(F.split(F.coalesce(F.col("_path"), F.lit("")), "/"), lambda s: s != "")
+    keyed = _keyed_records(pages, WORKSPACE_OBJECTS, prefix,
+                           {"path": "string", "object_type": "string",
+                            "modified_at": "bigint"})
+    segments = F.filter(F.split(F.coalesce(F.col("path"), F.lit("")), "/"), lambda s: s != "")
     depth = F.size(segments)
     first = F.try_element_at(segments, F.lit(1))
-    keep = (((depth == 1) & ~F.coalesce(F.col("_type") == "DIRECTORY", F.lit(False)))
+    keep = (((depth == 1) & ~F.coalesce(F.col("object_type") == "DIRECTORY", F.lit(False)))
             | ((depth == 2) & (first != "Users"))
             | ((depth == 3) & (first == "Users")))
     kept = latest_copies(keyed.where(keep & F.col("object_id").isNotNull()),
-                         ["object_id"], [F.col("_modified"), F.col("fetched_at")],
+                         ["object_id"], [F.col("modified_at"), F.col("fetched_at")],
                          carry=("workspace_id",))
     return _flatten(kept, WORKSPACE_OBJECTS, WORKSPACE_OBJECTS.columns)
 
@@ -290,4 +323,4 @@ def unify_page_schemas(pages: DataFrame, spec: EntitySpec = RUNS,
     """
     records = endpoint_records(pages, spec.suffix, spec.field, prefix)
     kept = records.select("workspace_id", "record", F.col("fetched_at").alias("snapshot_time"))
-    return _flatten(kept, spec, None)
+    return _flatten_discovered(kept, spec)
