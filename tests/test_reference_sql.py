@@ -11,13 +11,16 @@ from tests.compare import compare_rows, duckdb_rows
 REFERENCES = reference_sql()
 # Jobs whose output includes map columns (compared as sets of entries).
 MAP_COLUMNS = {"usage_cost": ("custom_tags",), "remove_duplicates": ("custom_tags",)}
-# Jobs whose reference output is not in the same column order.
-SCALE = "sf0.01"
+# The sf0.01 tables, and the small tables with NULLs, repeated rows and keys.
+SCALES = ("sf0.01", "odd")
 
 
+@pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(REFERENCES))
-def test_job_matches_reference(spark, data_dir, name):
-    tables_dir = os.path.join(data_dir, SCALE)
+def test_job_matches_reference(spark, data_dir, name, scale):
+    tables_dir = os.path.join(data_dir, scale)
+    if not os.path.isdir(tables_dir):
+        pytest.skip(f"no {scale} tables")
     df = getattr(jobs, name)(spark, tables_dir)
     columns, expected = duckdb_rows(tables_dir, REFERENCES[name])
     assert [c.lower() for c in df.columns] == [c.lower() for c in columns], (df.columns, columns)
