@@ -79,7 +79,9 @@ def repeat_rows(df: DataFrame, count_col: str, chunk: int = 10000) -> DataFrame:
     """
     chunks = df.select("*", F.explode(F.sequence(
         F.lit(0), F.floor((F.col(count_col) - 1) / chunk).cast("int"))).alias("_chunk"))
-    spread = chunks.repartition(F.xxhash64(*[F.col(f"`{c}`") for c in chunks.columns]))
+    hashable = [F.col(f"`{f.name}`") for f in chunks.schema.fields
+                if not isinstance(f.dataType, MapType)]
+    spread = chunks.repartition(F.xxhash64(*hashable))
     size = F.least(F.lit(chunk), F.col(count_col) - F.col("_chunk") * chunk).cast("int")
     out = spread.select("*", F.explode(F.array_repeat(F.lit(True), size)).alias("_copy"))
     return out.drop("_chunk", "_copy", count_col)

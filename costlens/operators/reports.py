@@ -8,6 +8,7 @@ a cross join. Top-k reports sort only the k rows they keep.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -82,6 +83,24 @@ def chargeback_by_period(creator_costs: DataFrame, start: str, end: str) -> Data
     return _chargeback(creator_costs, start, end, ["job_run_creator", "usage_date"])
 
 
+def chargeback_pivot(creator_costs: DataFrame, start: str, end: str) -> DataFrame:
+    """Creator x month matrix of apportioned cost over the period (cents, half up).
+
+    The months are the calendar months of the range, computed from the
+    parameters, so the pivot needs no extra pass to discover its columns.
+    """
+    first = dt.date.fromisoformat(start).replace(day=1)
+    last = dt.date.fromisoformat(end)
+    months = []
+    while first <= last:
+        months.append(first.strftime("%Y-%m"))
+        first = (first.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+    rows = (creator_costs.where(_in_range("usage_date", start, end))
+            .withColumn("_month", F.date_format("usage_date", "yyyy-MM")))
+    return (rows.groupBy("job_run_creator").pivot("_month", months)
+            .agg(F.round(F.sum("exec_duration_weighted_cluster_cost"), 2).cast("decimal(38,2)")))
+
+
 # --- cost roll-ups ----------------------------------------------------------
 
 def monthly_workspace_cost(workspace_costs: DataFrame, workspaces: str = ALL,
@@ -296,6 +315,11 @@ def active_jobs(job_durations: DataFrame) -> DataFrame:
             .agg(F.count_distinct("job_id").alias("num_jobs")))
 
 
+def active_jobs_overall(job_durations: DataFrame) -> DataFrame:
+    """One row: distinct (workspace, job) pairs that ran tasks."""
+    return job_durations.agg(_distinct_pairs("workspace_id", "job_id").alias("num_jobs"))
+
+
 def active_jobs_by_day(job_durations: DataFrame) -> DataFrame:
     """Distinct (workspace, job) pairs that ran tasks, per task start day."""
     return (job_durations.groupBy(F.col("usage_date").alias("run_date"))

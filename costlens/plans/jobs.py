@@ -87,6 +87,10 @@ def usage_metadata_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.usage_metadata_coverage(CostViews(spark, tables_dir).usage_cost)
 
 
+def usage_metadata_sample(spark: SparkSession, tables_dir: str, rows: int = 100) -> DataFrame:
+    return quality.usage_metadata_sample(CostViews(spark, tables_dir).usage_cost, rows)
+
+
 # --- dimensions -----------------------------------------------------------------
 
 def job_runs_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,6 +156,11 @@ def chargeback_by_period(spark: SparkSession, tables_dir: str, start: str = PERI
                                         start, end)
 
 
+def chargeback_pivot(spark: SparkSession, tables_dir: str, start: str = PERIOD_START,
+                     end: str = PERIOD_END) -> DataFrame:
+    return reports.chargeback_pivot(CostViews(spark, tables_dir).creator_weighted_cost, start, end)
+
+
 def shared_cluster_cost(spark: SparkSession, tables_dir: str, workspaces: str = reports.ALL,
                         cluster_prefix: str = reports.ALL, month: str = REPORT_MONTH) -> DataFrame:
     return reports.shared_cluster_cost(CostViews(spark, tables_dir).job_weighted_cost,
@@ -213,6 +222,10 @@ def active_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.active_jobs(CostViews(spark, tables_dir).job_duration)
 
 
+def active_jobs_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.active_jobs_overall(CostViews(spark, tables_dir).job_duration)
+
+
 def active_jobs_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.active_jobs_by_day(CostViews(spark, tables_dir).job_duration)
 
