@@ -31,19 +31,23 @@ class TableStore:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def versions(self, name: str) -> list[int]:
-        """Committed version numbers of a table, oldest first."""
+    def _version_dirs(self, name: str) -> list[tuple[int, bool]]:
+        """(version, committed) for every version folder of a table."""
         folder = self._Path(self.table_dir(name))
         if not self._fs.exists(folder):
             return []
         found = []
         for status in self._fs.listStatus(folder):
             match = _VERSION.match(status.getPath().getName())
-            if match and status.isDirectory() and self._fs.exists(
-                    self._Path(status.getPath(), "_SUCCESS")):
-                found.append(int(match.group(1)))
+            if match and status.isDirectory():
+                committed = self._fs.exists(self._Path(status.getPath(), "_SUCCESS"))
+                found.append((int(match.group(1)), committed))
         return sorted(found)
 
+    def versions(self, name: str) -> list[int]:
+        """Committed version numbers of a table, oldest first."""
+        return [v for v, committed in self._version_dirs(name) if committed]
+
     def current_path(self, name: str) -> str | None:
         versions = self.versions(name)
         if not versions:
@@ -61,9 +65,13 @@ class TableStore:
         return self.spark.read.option("mergeSchema", "true").parquet(path)
 
     def replace(self, name: str, df: DataFrame) -> str:
-        """Write ``df`` as the table's next version; the previous one stays readable until then."""
-        versions = self.versions(name)
-        path = f"{self.table_dir(name)}/v{(versions[-1] + 1 if versions else 1):08d}"
+        """Write ``df`` as the table's next version; the previous one stays readable.
+
+        The new version is numbered after every existing folder, so a folder
+        left by a failed write (no ``_SUCCESS``) is never reused or read.
+        """
+        existing = self._version_dirs(name)
+        path = f"{self.table_dir(name)}/v{(existing[-1][0] + 1 if existing else 1):08d}"
         df.write.mode("errorifexists").parquet(path)
         return path
 

@@ -135,3 +135,25 @@ def test_stream_archive_restarts_without_loss_or_repeats(spark):
     archive_stream(spark, os.path.join(landing, "*"), df.schema, target, checkpoint)
     got = sorted(tuple(r) for r in read_archive(spark, target).collect())
     assert got == sorted(tuple(r) for r in df.collect())
+
+
+def test_store_skips_uncommitted_versions(spark, store):
+    store.replace("t", spark.createDataFrame([(1,)], "x int"))
+    # A version folder without a commit marker, as a failed write leaves it.
+    os.makedirs(os.path.join(store.table_dir("t"), "v00000002"))
+    assert [r.x for r in store.read("t").collect()] == [1]
+    store.replace("t", spark.createDataFrame([(3,)], "x int"))
+    assert store.versions("t") == [1, 3]
+    assert [r.x for r in store.read("t").collect()] == [3]
+
+
+def test_run_and_task_loads_are_idempotent(spark, data_dir, store):
+    from costlens.plans import ingest
+    from costlens.sources.tables import SourceTables
+    pages = SourceTables(spark, os.path.join(data_dir, "sf0.001")).api_pages
+    runs1, tasks1 = ingest.load_runs_and_tasks(pages, store)
+    first = (sorted(tuple(r) for r in runs1.collect()), sorted(tuple(r) for r in tasks1.collect()))
+    runs2, tasks2 = ingest.load_runs_and_tasks(pages, store)
+    second = (sorted(tuple(r) for r in runs2.collect()), sorted(tuple(r) for r in tasks2.collect()))
+    assert first == second
+    assert len({r[0] for r in first[0]}) == len(first[0])
