@@ -16,10 +16,13 @@ that finds the widest JSON type of every key (:func:`infer_key_types`).
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import re
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType, BooleanType, DoubleType, FloatType, LongType, MapType, StringType, StructType)
 
 from costlens.functions.columns import blank_to_null
 
@@ -47,10 +50,42 @@ def sanitize_name(name: Column) -> Column:
 
 
 def sanitize_python_name(name: str) -> str:
-    import re
+    """The same rule for a Python string (used for column names)."""
     return re.sub(r"[\W_]+", "_", name)
 
 
+def sanitize_names(df: DataFrame) -> DataFrame:
+    """Rename columns by :func:`sanitize_name`; on a clash the later column wins."""
+    renamed: dict[str, str] = {}
+    for column in df.columns:
+        renamed[sanitize_python_name(column)] = column
+    return df.select(*[F.col(f"`{source}`").alias(target) for target, source in renamed.items()])
+
+
+def normalize_values(df: DataFrame, nan_text: bool = False) -> DataFrame:
+    """Booleans as ``'true'``/``'false'``, arrays, maps and structs as JSON text, blank text
+    and NaN as NULL; with ``nan_text`` the text ``nan`` becomes NULL too. Other text is
+    kept as it is, untrimmed."""
+    out = []
+    for field in df.schema.fields:
+        col = F.col(f"`{field.name}`")
+        dtype = field.dataType
+        if isinstance(dtype, BooleanType):
+            value = F.when(col, F.lit("true")).when(~col, F.lit("false"))
+        elif isinstance(dtype, (ArrayType, MapType, StructType)):
+            value = F.to_json(col)
+        elif isinstance(dtype, StringType):
+            value = blank_to_null(col)
+            if nan_text:
+                value = F.when(value == "nan", F.lit(None)).otherwise(value)
+        elif isinstance(dtype, (DoubleType, FloatType)):
+            value = F.when(F.isnan(col), F.lit(None)).otherwise(col)
+        else:
+            value = col
+        out.append(value.alias(field.name))
+    return df.select(*out)
+
+
 def record_entries(record: Column, promote: Iterable[str] = (), drop: Iterable[str] = ()) -> Column:
     """``array<struct<key, value>>`` of a record map, promoted and sanitised.
 
@@ -166,6 +201,73 @@ def infer_key_types(df: DataFrame, entries_col: str = "entries") -> dict[str, st
     return {row["key"]: _RANK_TO_TYPE[row["rank"]] for row in summary.collect()}
 
 
+def flatten_documents(docs: DataFrame, record_col: str, promote: Iterable[str] = (),
+                      exclude: Iterable[str] = (), columns: Mapping[str, str] | None = None,
+                      keep: Sequence[str] = ()) -> DataFrame:
+    """One row per JSON object in ``record_col``; ``keep`` columns are carried along.
+
+    Objects under a key in ``promote`` are replaced by their children (one
+    level deep, no prefix; the later key wins on a clash); names are
+    sanitised and then ``exclude`` is applied; values are normalised. The
+    columns are ``columns`` when given, else every key with its widest
+    observed type (one distributed aggregation).
+    """
+    entries = record_entries(parse_record(F.col(record_col)), promote, exclude)
+    with_entries = docs.withColumn("_e", entries)
+    if columns is None:
+        columns = infer_key_types(with_entries, "_e")
+    wanted = {k: t for k, t in columns.items() if k not in keep}
+    with_map = with_entries.withColumn("_m", entries_map(F.col("_e")))
+    return with_map.select(*[F.col(f"`{c}`") for c in keep], *flatten_columns(F.col("_m"), wanted))
+
+
+def _width(dtype) -> tuple[int, str]:
+    if isinstance(dtype, (LongType,)) or dtype.simpleString() in ("int", "smallint", "tinyint"):
+        return 1, "bigint"
+    if isinstance(dtype, (DoubleType, FloatType)) or dtype.simpleString().startswith("decimal"):
+        return 2, "double"
+    if isinstance(dtype, StringType):
+        return 3, "string"
+    return 4, dtype.simpleString()
+
+
+def unify_frames(frames: Sequence[DataFrame]) -> DataFrame:
+    """Outer union by column name; a column seen with several types takes the widest.
+
+    int < float < text; a column mixing a nested type with anything else
+    becomes JSON text. Columns a frame lacks read NULL.
+    """
+    widest: dict[str, tuple[int, str]] = {}
+    nested_mixed: set[str] = set()
+    for df in frames:
+        for field in df.schema.fields:
+            width = _width(field.dataType)
+            seen = widest.get(field.name)
+            if seen is not None and seen != width and (seen[0] == 4 or width[0] == 4):
+                nested_mixed.add(field.name)
+            if seen is None or width[0] > seen[0]:
+                widest[field.name] = width
+    target = {name: ("string" if name in nested_mixed else t) for name, (_, t) in widest.items()}
+
+    def cast(df: DataFrame) -> DataFrame:
+        cols = []
+        for field in df.schema.fields:
+            col = F.col(f"`{field.name}`")
+            want = target[field.name]
+            if want == "string" and not isinstance(field.dataType, StringType):
+                col = (F.to_json(col) if isinstance(field.dataType, (ArrayType, MapType, StructType))
+                       else col.cast("string"))
+            elif want != field.dataType.simpleString():
+                col = col.cast(want)
+            cols.append(col.alias(field.name))
+        return df.select(*cols)
+
+    out = cast(frames[0])
+    for df in frames[1:]:
+        out = out.unionByName(cast(df), allowMissingColumns=True)
+    return conform(out, target)
+
+
 def drop_empty_columns(df: DataFrame) -> DataFrame:
     """Remove columns that are NULL on every row (one aggregation pass)."""
     counts = df.agg(*[F.count(F.col(f"`{c}`")).alias(f"c{i}")

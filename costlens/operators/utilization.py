@@ -72,12 +72,33 @@ def minute_spine(timeline: DataFrame) -> DataFrame:
                        .alias("time_metric_minute"))
 
 
-def usage_minute_matrix(timeline: DataFrame, node_types: DataFrame) -> DataFrame:
+def usage_minute_matrix(timeline: DataFrame, node_types: DataFrame,
+                        fill_gaps: bool = False) -> DataFrame:
     """Per workspace, instance, node type and minute: network, CPU, memory and capacity.
 
     Samples of node types missing from ``node_types`` are left out; repeated
-    samples count each time; minutes without samples give no rows.
+    samples count each time. Minutes without samples give no rows, unless
+    ``fill_gaps``: then every minute of the workspace's spine
+    (:func:`minute_spine`) without a matrix row appears once, with NULL
+    instance and measures.
     """
+    matrix = _minute_matrix(timeline, node_types)
+    if not fill_gaps:
+        return matrix
+    spine = minute_spine(timeline)
+    empty = spine.join(matrix.select("workspace_id", "time_metric_minute"),
+                       ["workspace_id", "time_metric_minute"], "left_anti")
+    gaps = empty.select(
+        "workspace_id", F.lit(None).cast("string").alias("instance_id"),
+        F.lit(None).cast("string").alias("node_type"), "time_metric_minute",
+        utc_date(F.col("time_metric_minute")).alias("metric_date"),
+        utc_hour(F.col("time_metric_minute")).alias("metric_hour"),
+        utc_minute(F.col("time_metric_minute")).alias("metric_minute"),
+        *[F.lit(None).cast(t).alias(c) for c, t in matrix.dtypes[7:]])
+    return matrix.unionByName(gaps)
+
+
+def _minute_matrix(timeline: DataFrame, node_types: DataFrame) -> DataFrame:
     types = node_types.select("node_type", "memory_mb", "core_count")
     samples = timeline.join(types, "node_type", "inner")
     minute = truncate_seconds(F.col("start_time"), 60)

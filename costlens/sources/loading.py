@@ -54,8 +54,18 @@ def archive_incremental(source: DataFrame, store: TableStore, name: str, cursor:
     delta = source.where(F.col(cursor) > F.lit(watermark))
     if current is None:
         store.replace(name, delta)
-    elif not delta.isEmpty():
-        store.append(name, delta)
+    else:
+        append_evolving(delta, store, name)
+    return store.read(name)
+
+
+def append_evolving(df: DataFrame, store: TableStore, name: str) -> DataFrame | None:
+    """Append a batch that may add columns; older rows read NULL in them.
+
+    An empty batch leaves the table as it is.
+    """
+    if not df.isEmpty():
+        store.append(name, df)
     return store.read(name)
 
 

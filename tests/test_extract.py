@@ -127,3 +127,34 @@ def test_unify_page_schemas_widens_types(spark):
     assert types["x"] == "double" and types["y"] == "string" and types["run_id"] == "bigint"
     got = {r.run_id: r for r in out.collect()}
     assert got[2].z == "true" and json.loads(got[2].y) == {"k": 1} and got[1].z is None
+
+
+def test_flatten_documents_discovers_and_promotes(spark):
+    from costlens.functions.documents import flatten_documents
+    # Made-up records: a promoted object whose child clashes with a later top-level key.
+    docs = spark.createDataFrame([("d1", '{"a-b": 1, "o": {"x": "in", "y": true}, "x": "top"}'),
+                                  ("d2", '{"a-b": 2.5, "z": "  "}')], "id string, doc string")
+    out = flatten_documents(docs, "doc", promote=("o",), keep=("id",))
+    rows = {r.id: r for r in out.collect()}
+    assert dict(out.dtypes)["a_b"] == "double"
+    assert rows["d1"].x == "top" and rows["d1"].y == "true"
+    assert rows["d2"].z is None and rows["d2"].a_b == 2.5
+
+
+def test_unify_frames_widens_types(spark):
+    from costlens.functions.documents import unify_frames
+    a = spark.createDataFrame([(1, 2)], "k bigint, v int")
+    b = spark.createDataFrame([(2, 2.5, "x")], "k bigint, v double, w string")
+    c = spark.createDataFrame([(3, [1, 2])], "k bigint, w array<int>")
+    out = unify_frames([a, b, c])
+    assert dict(out.dtypes) == {"k": "bigint", "v": "double", "w": "string"}
+    assert {r.k: r.w for r in out.collect()} == {1: None, 2: "x", 3: "[1,2]"}
+
+
+def test_normalize_values_and_names(spark):
+    from costlens.functions.documents import normalize_values, sanitize_names
+    df = spark.createDataFrame([(True, " ", float("nan"), "nan", [1])],
+                               "`a flag` boolean, `b--text` string, c double, d string, e array<int>")
+    row = normalize_values(sanitize_names(df), nan_text=True).first()
+    assert tuple(row) == ("true", None, None, None, "[1]")
+    assert sanitize_names(df).columns == ["a_flag", "b_text", "c", "d", "e"]
