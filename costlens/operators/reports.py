@@ -58,8 +58,12 @@ def _distinct_pairs(*cols: str) -> Column:
 
 def _chargeback(creator_costs: DataFrame, start: str, end: str, grain: Sequence[str]) -> DataFrame:
     rows = creator_costs.where(_in_range("usage_date", start, end))
+    # The per-creator aggregate is small (creators x days at most). It is
+    # checkpointed to the shared checkpoint folder, so the apportionment
+    # runs once and the period total is a scalar subquery over the
+    # checkpoint rather than a second copy of the whole plan.
     groups = rows.groupBy(*grain).agg(
-        F.sum("exec_duration_weighted_cluster_cost").alias("_cost"))
+        F.sum("exec_duration_weighted_cluster_cost").alias("_cost")).checkpoint(eager=True)
     total = groups.agg(F.sum("_cost")).scalar()
     creator_cost = F.round(F.col("_cost"), 2).cast("decimal(38,2)")
     return groups.select(
