@@ -5,14 +5,13 @@ setting carries the latest earlier rate forward; the first and last settings
 bound the calendar, so both lists end with a distant month.
 """
 
-# Monthly discount on list DBU cost, as shipped by the original deployment.
+# Monthly discount on list DBU cost (default settings).
 DBU_DISCOUNTS = {
     "01-2020": "0.235",
     "01-2030": "0.235",
 }
 
-# Monthly infrastructure markup on discounted DBU cost, as shipped by the
-# original deployment.
+# Monthly infrastructure markup on discounted DBU cost (default settings).
 INFRA_MARKUPS = {
     "01-2020": "0.65",
     "02-2024": "0.55",

@@ -109,12 +109,6 @@ def record_entries(record: Column, promote: Iterable[str] = (), drop: Iterable[s
     return renamed
 
 
-def entry_value(entries: Column, key: str) -> Column:
-    """The variant stored under ``key`` (the last one if it occurs twice)."""
-    matches = F.filter(entries, lambda e: e["key"] == F.lit(key))
-    return F.try_element_at(matches, F.lit(-1))["value"]
-
-
 def entries_map(entries: Column) -> Column:
     """The entries as a ``map<string, variant>``; on a repeated key the later entry wins.
 

@@ -93,9 +93,23 @@ def _restore(df: DataFrame, column: str) -> Column:
     return F.col(f"`{column}`")
 
 
-def remove_duplicates(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Rows whose key occurs once, plus rows with a NULL key part; every copy of a
-    repeated non-NULL key is removed."""
+def remove_duplicates(df: DataFrame, key: Sequence[str], keep: str = "none",
+                      order: Sequence[str] = ()) -> DataFrame:
+    """Repair duplicated keys.
+
+    ``keep='none'`` keeps rows whose key occurs once, plus rows with a NULL
+    key part, and removes every copy of a repeated non-NULL key.
+    ``keep='first'`` keeps one row per key instead: the least by ``order``
+    (ties broken by the row itself), NULL keys included as one key.
+    """
+    if keep == "first":
+        ordering = F.struct(*[F.col(c) for c in order],
+                            *[comparable(df, c).alias(c) for c in df.columns])
+        best = df.groupBy(*key).agg(F.min_by(F.struct(*[F.col(f"`{c}`") for c in df.columns]),
+                                             ordering).alias("_r"))
+        return best.select(*[F.col("_r")[c].alias(c) for c in df.columns])
+    if keep != "none":
+        raise ValueError(f"keep must be 'none' or 'first', not {keep!r}")
     has_null = F.lit(False)
     for k in key:
         has_null = has_null | F.col(k).isNull()

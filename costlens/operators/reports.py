@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from costlens.functions.columns import (
     epoch_ms_to_seconds_ts, month_start, ratio_half_up, truncate_seconds)
+from costlens.session import cut_lineage
 
 ALL = "all"
 
@@ -63,7 +64,8 @@ def _chargeback(creator_costs: DataFrame, start: str, end: str, grain: Sequence[
     # runs once and the period total is a scalar subquery over the
     # checkpoint rather than a second copy of the whole plan.
     groups = rows.groupBy(*grain).agg(
-        F.sum("exec_duration_weighted_cluster_cost").alias("_cost")).checkpoint(eager=True)
+        F.sum("exec_duration_weighted_cluster_cost").alias("_cost"))
+    groups = cut_lineage(groups)
     total = groups.agg(F.sum("_cost")).scalar()
     creator_cost = F.round(F.col("_cost"), 2).cast("decimal(38,2)")
     return groups.select(
@@ -77,7 +79,7 @@ def chargeback(creator_costs: DataFrame, start: str, end: str) -> DataFrame:
     """Each creator's apportioned cost over a period and share of the period total.
 
     The share divides the creator cost already rounded to cents by the
-    unrounded total, as the original report does.
+    unrounded total.
     """
     return _chargeback(creator_costs, start, end, ["job_run_creator"])
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every costlens job relies on: UTC days, adaptive execution with
 # skew-join splitting, and no web UI.
@@ -47,6 +47,24 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The configured checkpoint folder, or None when the session has none."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return configured or spark.sparkContext.getCheckpointDir()
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and read it back.
+
+    Later plans start from the checkpoint, so the work before it runs once
+    and survives lost executors. Without a configured checkpoint folder the
+    frame is returned unchanged (the plan is then simply recomputed).
+    """
+    if checkpoint_dir(df.sparkSession) is None:
+        return df
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the shared folder for one run's output."""
     return f"{shared_dir(spark)}/costlens/{purpose}-{uuid.uuid4().hex}"

@@ -157,3 +157,10 @@ def test_run_and_task_loads_are_idempotent(spark, data_dir, store):
     second = (sorted(tuple(r) for r in runs2.collect()), sorted(tuple(r) for r in tasks2.collect()))
     assert first == second
     assert len({r[0] for r in first[0]}) == len(first[0])
+
+
+def test_remove_duplicates_keeping_the_first(spark):
+    kept = quality.remove_duplicates(usage_rows(spark), ["record_id"], keep="first",
+                                     order=["ingestion_date", "usage_start_time"]).collect()
+    got = sorted(((r.record_id or "-"), r.record_type) for r in kept)
+    assert got == [("-", "ORIGINAL"), ("r1", "ORIGINAL"), ("r2", "ORIGINAL")]
