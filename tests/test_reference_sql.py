@@ -11,7 +11,7 @@ from tests.compare import compare_rows, duckdb_rows
 REFERENCES = reference_sql()
 # Jobs whose output includes map columns (compared as sets of entries).
 MAP_COLUMNS = {"usage_cost": ("custom_tags",), "remove_duplicates": ("custom_tags",),
-               "distinct_usage_rows": ("custom_tags",)}
+               "distinct_usage_rows": ("custom_tags",), "list_duplicates": ("custom_tags",)}
 # The sf0.01 tables, and the small tables with NULLs, repeated rows and keys.
 SCALES = ("sf0.01", "odd")
 
