@@ -23,8 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Comments and string literals, matched left to right so that a quote inside
-# a comment, or a comment marker inside a literal, is handled.
-_NOISE = r"'(?:[^']|'')*'|\"(?:[^\"]|\"\")*\"|--[^\n]*|/\*[\s\S]*?\*/"
+# a comment, or a comment marker inside a literal, is handled. Written as
+# unrolled loops (no alternation inside a repetition) so long texts scan in
+# linear time.
+_NOISE = (r"'[^']*(?:''[^']*)*'"
+          r"|\"[^\"]*(?:\"\"[^\"]*)*\""
+          r"|--[^\n]*"
+          r"|/\*[^*]*\*+(?:[^/*][^*]*\*+)*/")
 _NAME = r"(?:`[^`]+`|[A-Za-z_][A-Za-z0-9_]*)"
 _TABLE_REF = rf"(?i)\b(?:FROM|JOIN)\s+({_NAME}(?:\s*\.\s*{_NAME}){{0,2}})"
 _IDENTIFIER = r"(`[^`]+`|[A-Za-z_][A-Za-z0-9_]*)"
@@ -81,7 +86,7 @@ def column_usage(statements: DataFrame, column_catalog: DataFrame) -> DataFrame:
     stmt = stmt.where(_parsable(F.col("_clean")))
     refs = stmt.select(
         "statement_id", "executed_by", "start_time", "end_time",
-        F.regexp_like(F.col("_clean"), F.lit(_STAR)).alias("_star"),
+        (F.col("_clean").contains("*") & F.regexp_like(F.col("_clean"), F.lit(_STAR))).alias("_star"),
         F.explode(F.array_distinct(F.regexp_extract_all(F.col("_clean"), F.lit(_TABLE_REF), 1)))
         .alias("_ref"))
     parts = F.transform(F.split(F.regexp_replace(F.col("_ref"), r"\s", ""), r"\."), _unquote)
