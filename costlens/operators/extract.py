@@ -163,15 +163,16 @@ def _keyed_records(pages: DataFrame, spec: EntitySpec, prefix: str,
 
 def latest_copies(keyed: DataFrame, group: list[str], order: list[Column],
                   carry: tuple[str, ...] = ()) -> DataFrame:
-    """One record per group: the greatest by ``order`` (record text breaks ties).
+    """One record per group: the greatest by ``order``.
 
     An aggregate with partial aggregation, so a key fetched many times is
-    reduced map-side before the shuffle. ``carry`` columns travel with the
-    chosen record.
+    reduced map-side before the shuffle. Equal orders are broken by a hash
+    of the record (any copy may win a tie) rather than by comparing record
+    texts. ``carry`` columns travel with the chosen record.
     """
     ranked = keyed.groupBy(*group).agg(
         F.max_by(F.struct("record", "fetched_at", *carry),
-                 F.struct(*order, F.col("record"))).alias("_k"))
+                 F.struct(*order, F.xxhash64("record"))).alias("_k"))
     return ranked.select(*group, F.col("_k.record").alias("record"),
                          F.col("_k.fetched_at").alias("snapshot_time"),
                          *[F.col(f"_k.{c}").alias(c) for c in carry])

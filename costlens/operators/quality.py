@@ -125,14 +125,19 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 
 
 def row_counts(df: DataFrame) -> DataFrame:
-    """One row: rows, distinct rows, and distinct rows among rows with no NULL column."""
+    """One row: rows, distinct rows, and distinct rows among rows with no NULL column.
+
+    One aggregation by the whole row (copies fold map-side), then one pass
+    over the distinct rows gives all three counts.
+    """
+    columns = [comparable(df, c).alias(c) for c in df.columns]
+    distinct = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     no_nulls = F.lit(True)
     for c in df.columns:
         no_nulls = no_nulls & F.col(f"`{c}`").isNotNull()
-    row = _row_struct(df)
-    return df.agg(F.count(F.lit(1)).alias("row_count"),
-                  F.count_distinct(row).alias("distinct_rows"),
-                  F.count_distinct(F.when(no_nulls, row)).alias("distinct_rows_without_nulls"))
+    return distinct.agg(F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("row_count"),
+                        F.count(F.lit(1)).alias("distinct_rows"),
+                        F.count_if(no_nulls).alias("distinct_rows_without_nulls"))
 
 
 def row_counts_by_table(tables: Mapping[str, DataFrame]) -> DataFrame:
