@@ -39,33 +39,41 @@ def _store(spark: SparkSession, warehouse: str | None) -> TableStore:
 # --- pricing and cost roll-ups ------------------------------------------------
 
 def price_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usage rows with the list price in effect for their cloud, SKU and interval, and their list cost."""
     t = SourceTables(spark, tables_dir)
     return pricing.price_usage(t.billing_usage, t.list_prices)
 
 
 def unpriced_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usage rows that no price covers, with the reason: no price for the SKU, not
+    started yet, or straddling a price change."""
     t = SourceTables(spark, tables_dir)
     return pricing.unpriced_usage(t.billing_usage, t.list_prices)
 
 
 def usage_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every priced usage row with list, discounted, infrastructure and total cost for its month's rates."""
     return CostViews(spark, tables_dir).usage_cost
 
 
 def cost_by_tag_daily(spark: SparkSession, tables_dir: str, tag: str = config.OWNER_TAG) -> DataFrame:
+    """Discounted cost per owner-tag value and day, and each value's share of the day."""
     return pricing.cost_by_tag_daily(CostViews(spark, tables_dir).usage_cost, tag)
 
 
 def cost_by_workspace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Discounted, infrastructure and total cost per named workspace, day and SKU."""
     return CostViews(spark, tables_dir).workspace_costs
 
 
 def cost_by_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Discounted, infrastructure and total cost per named workspace, day, SKU and known cluster."""
     return CostViews(spark, tables_dir).cluster_costs
 
 
 def monthly_workspace_cost(spark: SparkSession, tables_dir: str,
                            workspaces: str = WORKSPACE_LIST, month: str = reports.ALL) -> DataFrame:
+    """Discounted and total cost per month for a ';'-separated list of workspace names."""
     return reports.monthly_workspace_cost(CostViews(spark, tables_dir).workspace_costs,
                                           workspaces, month)
 
@@ -73,73 +81,89 @@ def monthly_workspace_cost(spark: SparkSession, tables_dir: str,
 def monthly_cluster_cost(spark: SparkSession, tables_dir: str, workspaces: str = reports.ALL,
                          cluster_prefix: str = CLUSTER_PREFIX,
                          month: str = reports.ALL) -> DataFrame:
+    """Discounted and total cost per month for clusters whose name starts with a prefix."""
     return reports.monthly_cluster_cost(CostViews(spark, tables_dir).cluster_costs, workspaces,
                                         cluster_prefix, month)
 
 
 def commit_burn_down(spark: SparkSession, tables_dir: str, start: str = PERIOD_START,
                      end: str = PERIOD_END) -> DataFrame:
+    """Monthly list and discounted cost of named workspaces over a period, with running totals."""
     v = CostViews(spark, tables_dir)
     return reports.commit_burn_down(v.usage_cost, v.workspaces, start, end)
 
 
 def usage_metadata_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many distinct runs, clusters, warehouses, pools, notebooks and flows priced usage refers to."""
     return quality.usage_metadata_coverage(CostViews(spark, tables_dir).usage_cost)
 
 
 def usage_metadata_sample(spark: SparkSession, tables_dir: str, rows: int = 100) -> DataFrame:
+    """A bounded sample of the usage metadata on priced usage, to see which ids billing fills in."""
     return quality.usage_metadata_sample(CostViews(spark, tables_dir).usage_cost, rows)
 
 
 # --- dimensions -----------------------------------------------------------------
 
 def job_runs_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of known jobs with the job name, start day and start second."""
     return CostViews(spark, tables_dir).runs_enriched
 
 
 def job_run_tasks_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Task attempts of known jobs with the job name, attempt type, start day and start second."""
     return CostViews(spark, tables_dir).tasks_enriched
 
 
 def clusters_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every (cluster id, name) pair of the cluster history with the cluster's pinned details."""
     return CostViews(spark, tables_dir).clusters_all
 
 
 def clusters_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per cluster: its latest name with pinned details."""
     return CostViews(spark, tables_dir).clusters_latest
 
 
 # --- apportionment --------------------------------------------------------------
 
 def job_run_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Task execution time per run, cluster and day, with the run's outcome, creator and retries."""
     return CostViews(spark, tables_dir).run_duration
 
 
 def job_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run durations summed per job, outcome, retry class, creator, workspace, cluster and day."""
     return CostViews(spark, tables_dir).job_duration
 
 
 def creator_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run durations summed per creator, outcome, retry class, workspace, cluster and day."""
     return CostViews(spark, tables_dir).creator_duration
 
 
 def cluster_daily_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each cluster's cost per day and workspace with that day's task time on it and its labels."""
     return CostViews(spark, tables_dir).cluster_daily_cost
 
 
 def job_weighted_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each cluster-day's total cost apportioned to job-duration rows by task time."""
     return CostViews(spark, tables_dir).job_weighted_cost
 
 
 def run_weighted_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each cluster-day's infrastructure, discounted and total cost apportioned to runs by task time."""
     return CostViews(spark, tables_dir).run_weighted_cost
 
 
 def creator_weighted_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each cluster-day's total cost apportioned to creator-duration rows by task time."""
     return CostViews(spark, tables_dir).creator_weighted_cost
 
 
 def creator_daily_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apportioned cost per creator and day and its share of the day's attributed cost."""
     return apportion.creator_daily_share(CostViews(spark, tables_dir).creator_weighted_cost)
 
 
@@ -147,22 +171,26 @@ def creator_daily_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def chargeback(spark: SparkSession, tables_dir: str, start: str = PERIOD_START,
                end: str = PERIOD_END) -> DataFrame:
+    """Shared-cluster cost charged back to job creators over a period, with each share of the total."""
     return reports.chargeback(CostViews(spark, tables_dir).creator_weighted_cost, start, end)
 
 
 def chargeback_by_period(spark: SparkSession, tables_dir: str, start: str = PERIOD_START,
                          end: str = PERIOD_END) -> DataFrame:
+    """Chargeback per creator and day, each measured against the whole period's total."""
     return reports.chargeback_by_period(CostViews(spark, tables_dir).creator_weighted_cost,
                                         start, end)
 
 
 def chargeback_pivot(spark: SparkSession, tables_dir: str, start: str = PERIOD_START,
                      end: str = PERIOD_END) -> DataFrame:
+    """Creator x month matrix of charged-back cost over a period."""
     return reports.chargeback_pivot(CostViews(spark, tables_dir).creator_weighted_cost, start, end)
 
 
 def shared_cluster_cost(spark: SparkSession, tables_dir: str, workspaces: str = reports.ALL,
                         cluster_prefix: str = reports.ALL, month: str = REPORT_MONTH) -> DataFrame:
+    """Job-apportioned cost per cluster name, security mode and month."""
     return reports.shared_cluster_cost(CostViews(spark, tables_dir).job_weighted_cost,
                                        workspaces, cluster_prefix, month)
 
@@ -170,22 +198,26 @@ def shared_cluster_cost(spark: SparkSession, tables_dir: str, workspaces: str =
 def shared_cluster_job_cost(spark: SparkSession, tables_dir: str, workspaces: str = reports.ALL,
                             cluster_prefix: str = "SHARED",
                             month: str = REPORT_MONTH) -> DataFrame:
+    """Job-apportioned cost per cluster, job and workspace for clusters with a name prefix."""
     return reports.shared_cluster_job_cost(CostViews(spark, tables_dir).job_weighted_cost,
                                            workspaces, cluster_prefix, month)
 
 
 def job_cost_by_attempt(spark: SparkSession, tables_dir: str, start: str = PERIOD_START,
                         end: str = PERIOD_END) -> DataFrame:
+    """Apportioned run cost and runs per job name and attempt type over a period."""
     return reports.job_cost_by_attempt(CostViews(spark, tables_dir).run_weighted_cost, start, end)
 
 
 def retry_cost(spark: SparkSession, tables_dir: str, start: str = PERIOD_START,
                end: str = PERIOD_END) -> DataFrame:
+    """Apportioned cost of runs that retried tasks, per cluster and job name."""
     return reports.retry_cost(CostViews(spark, tables_dir).run_weighted_cost, start, end)
 
 
 def retry_errors(spark: SparkSession, tables_dir: str, start: str = PERIOD_START,
                  end: str = PERIOD_END) -> DataFrame:
+    """Retry cost per cluster, job, day, outcome and message."""
     return reports.retry_errors(CostViews(spark, tables_dir).run_weighted_cost, start, end)
 
 
@@ -193,77 +225,93 @@ def retry_errors(spark: SparkSession, tables_dir: str, start: str = PERIOD_START
 
 def duration_variance(spark: SparkSession, tables_dir: str, start: str = PERIOD_START,
                       end: str = PERIOD_END, top_n: int = 10, skip: int = 0) -> DataFrame:
+    """The jobs whose successful runs vary most in duration: variance, range, mean and quartiles."""
     return reports.duration_variance(CostViews(spark, tables_dir).runs_enriched, start, end,
                                      top_n, skip)
 
 
 def job_timeline(spark: SparkSession, tables_dir: str, start: str = PERIOD_START,
                  end: str = PERIOD_END, top_n: int = 50) -> DataFrame:
+    """Mean run seconds per job, day, start minute and outcome for the most-run jobs."""
     return reports.job_timeline(CostViews(spark, tables_dir).runs_enriched, start, end, top_n)
 
 
 def run_outcomes(spark: SparkSession, tables_dir: str, start: str = PERIOD_START,
                  end: str = PERIOD_END) -> DataFrame:
+    """Distinct runs and jobs per run outcome over a period."""
     return reports.run_outcomes(CostViews(spark, tables_dir).runs_enriched, start, end)
 
 
 def failure_messages(spark: SparkSession, tables_dir: str, start: str = PERIOD_START,
                      end: str = PERIOD_END) -> DataFrame:
+    """Distinct failed runs and jobs per failure message over a period."""
     return reports.failure_messages(CostViews(spark, tables_dir).runs_enriched, start, end)
 
 
 def failures_by_cluster(spark: SparkSession, tables_dir: str, start: str = PERIOD_START,
                         end: str = PERIOD_END) -> DataFrame:
+    """Distinct failed task attempts, runs and jobs per cluster name and security mode."""
     v = CostViews(spark, tables_dir)
     return reports.failures_by_cluster(v.tasks_enriched, v.clusters_latest, start, end)
 
 
 def active_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct jobs that ran tasks, per workspace name."""
     return reports.active_jobs(CostViews(spark, tables_dir).job_duration)
 
 
 def active_jobs_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (workspace, job) pairs that ran tasks."""
     return reports.active_jobs_overall(CostViews(spark, tables_dir).job_duration)
 
 
 def active_jobs_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct (workspace, job) pairs that ran tasks, per task start day."""
     return reports.active_jobs_by_day(CostViews(spark, tables_dir).job_duration)
 
 
 def job_status_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct jobs per start day and run outcome."""
     return reports.job_status_by_day(CostViews(spark, tables_dir).runs_enriched)
 
 
 def job_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day, outcome and job name of every run of a known job, newest first."""
     return reports.job_run_log(CostViews(spark, tables_dir).runs_enriched)
 
 
 def retries_by_attempt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per retry attempt number: attempts, their natural log, and mean durations in seconds."""
     return reports.retries_by_attempt(CostViews(spark, tables_dir).tasks)
 
 
 def retried_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per job and task key, over retries only: attempts and longest durations."""
     return reports.retried_tasks(CostViews(spark, tables_dir).tasks_enriched)
 
 
 def job_task_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every task attempt of every run of the most-run job."""
     v = CostViews(spark, tables_dir)
     return reports.job_task_detail(v.runs_enriched, v.tasks_enriched,
                                    reports.most_run_job(v.runs_enriched))
 
 
 def latest_attempt_detail(spark: SparkSession, tables_dir: str, attempt: int = 1) -> DataFrame:
+    """All tasks of the run holding the most-run job's latest-starting task at one attempt number."""
     v = CostViews(spark, tables_dir)
     return reports.latest_attempt_detail(v.tasks_enriched, reports.most_run_job(v.runs_enriched),
                                          attempt)
 
 
 def cluster_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters with name, kind, security mode, autoscale, version, state and init scripts."""
     return reports.cluster_inventory(CostViews(spark, tables_dir).clusters_latest)
 
 
 def cluster_node_samples(spark: SparkSession, tables_dir: str,
                          prefix: str = CLUSTER_PREFIX) -> DataFrame:
+    """Node samples of clusters whose name starts with a case-sensitive prefix."""
     t = SourceTables(spark, tables_dir)
     return reports.cluster_node_samples(t.cluster_history, t.node_timeline, prefix)
 
@@ -271,18 +319,22 @@ def cluster_node_samples(spark: SparkSession, tables_dir: str,
 # --- utilisation ------------------------------------------------------------------
 
 def nodes_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct node instances per UTC date, hour and role."""
     return utilization.nodes_per_hour(SourceTables(spark, tables_dir).node_timeline)
 
 
 def peak_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour, the role and node type with the most distinct instances, ties kept."""
     return utilization.peak_usage(SourceTables(spark, tables_dir).node_timeline)
 
 
 def minute_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every minute per workspace from one minute before its first node sample to its last."""
     return utilization.minute_spine(SourceTables(spark, tables_dir).node_timeline)
 
 
 def usage_minute_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Network, CPU, memory and capacity per workspace, instance, node type and minute."""
     return CostViews(spark, tables_dir).minute_matrix
 
 
@@ -292,45 +344,54 @@ def _busiest_day_matrix(spark: SparkSession, tables_dir: str):
 
 
 def instances_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct instances in each minute of the busiest day."""
     return utilization.instances_per_minute(*_busiest_day_matrix(spark, tables_dir))
 
 
 def cpu_wait_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean CPU wait percentage in each minute of the busiest day."""
     return utilization.cpu_wait_per_minute(*_busiest_day_matrix(spark, tables_dir))
 
 
 def memory_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of installed memory in use in each minute of the busiest day."""
     return utilization.memory_per_minute(*_busiest_day_matrix(spark, tables_dir))
 
 
 def network_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes sent and received in each minute of the busiest day."""
     return utilization.network_per_minute(*_busiest_day_matrix(spark, tables_dir))
 
 
 # --- saved pages and extraction -----------------------------------------------------
 
 def read_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saved API pages as one JSON record per row, tagged with workspace, endpoint and position."""
     return read_page_records(SourceTables(spark, tables_dir).api_pages)
 
 
 def workspace_id_from_url(spark: SparkSession, tables_dir: str,
                           prefix: str = config.WORKSPACE_URL_PREFIX) -> DataFrame:
+    """The workspace id in each saved page's host name."""
     pages = SourceTables(spark, tables_dir).api_pages
     return (pages.select("source_url").distinct()
             .select("source_url", url_workspace(F.col("source_url"), prefix).alias("workspace_id")))
 
 
 def unify_page_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every run record as a row, each key a column of its widest observed type."""
     return extract.unify_page_schemas(SourceTables(spark, tables_dir).api_pages)
 
 
 def extract_job_runs(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Load runs from saved run-listing pages into the runs table (newest snapshot per run); returns it."""
     store = _store(spark, warehouse)
     runs, _ = ingest.load_runs_and_tasks(SourceTables(spark, tables_dir).api_pages, store)
     return runs
 
 
 def extract_run_tasks(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Load the task attempts of the loaded runs into the tasks table; returns it."""
     store = _store(spark, warehouse)
     _, tasks = ingest.load_runs_and_tasks(SourceTables(spark, tables_dir).api_pages, store)
     return tasks
@@ -346,35 +407,42 @@ def _snapshot_job(spark: SparkSession, tables_dir: str, spec: extract.EntitySpec
 
 
 def extract_jobs(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Replace the jobs table with the job definitions on saved pages; returns it."""
     return _snapshot_job(spark, tables_dir, extract.JOBS, warehouse)
 
 
 def extract_clusters(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Replace the pinned-cluster table with cluster details on saved pages; returns it."""
     return _snapshot_job(spark, tables_dir, extract.CLUSTERS, warehouse)
 
 
 def extract_dlt_inventory(spark: SparkSession, tables_dir: str,
                           warehouse: str | None = None) -> DataFrame:
+    """Replace the flows table with the flows on saved pages; returns it."""
     return _snapshot_job(spark, tables_dir, extract.DLT_PIPELINES, warehouse)
 
 
 def extract_instance_pools(spark: SparkSession, tables_dir: str,
                            warehouse: str | None = None) -> DataFrame:
+    """Replace the instance-pools table with the pools on saved pages; returns it."""
     return _snapshot_job(spark, tables_dir, extract.INSTANCE_POOLS, warehouse)
 
 
 def extract_dashboards(spark: SparkSession, tables_dir: str,
                        warehouse: str | None = None) -> DataFrame:
+    """Replace the dashboards table with the dashboards on saved pages; returns it."""
     return _snapshot_job(spark, tables_dir, extract.DASHBOARDS, warehouse)
 
 
 def extract_warehouses(spark: SparkSession, tables_dir: str,
                        warehouse: str | None = None) -> DataFrame:
+    """Replace the warehouses table with the SQL warehouses on saved pages; returns it."""
     return _snapshot_job(spark, tables_dir, extract.WAREHOUSES, warehouse)
 
 
 def extract_workspace_objects(spark: SparkSession, tables_dir: str,
                               warehouse: str | None = None) -> DataFrame:
+    """Load the workspace object inventory (two levels deep) from saved listings; returns it."""
     table = ingest.load_workspace_objects(SourceTables(spark, tables_dir).api_pages,
                                           _store(spark, warehouse))
     return table if table is not None else conform(
@@ -396,6 +464,7 @@ def replace_snapshots(spark: SparkSession, tables_dir: str, warehouse: str | Non
 
 
 def high_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Greatest usage start time per workspace: the cursor of the next incremental load."""
     usage = SourceTables(spark, tables_dir).billing_usage
     return loading.high_watermark(usage, "usage_start_time", ["workspace_id"])
 
@@ -429,27 +498,32 @@ COUNTED_TABLES = ("billing_usage", "cluster_history", "node_timeline", "query_hi
 
 
 def count_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Surplus rows per table and identifying key."""
     t = SourceTables(spark, tables_dir)
     return quality.surplus_by_table({name: (getattr(t, name), key)
                                      for name, key in DUPLICATE_KEYS.items()})
 
 
 def list_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every billing usage row after the first for its record id."""
     usage = SourceTables(spark, tables_dir).billing_usage
     return quality.list_duplicates(usage, ["record_id"],
                                    ["ingestion_date", "usage_start_time", "record_type"])
 
 
 def distinct_usage_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billing usage with whole-row duplicates removed, tag maps compared as sets."""
     return quality.distinct_rows(SourceTables(spark, tables_dir).billing_usage)
 
 
 def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, distinct rows and distinct rows without NULLs per raw table."""
     t = SourceTables(spark, tables_dir)
     return quality.row_counts_by_table({name: getattr(t, name) for name in COUNTED_TABLES})
 
 
 def referential_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matched and unmatched counts for the links between usage, prices, runs, jobs, tasks and clusters."""
     v = CostViews(spark, tables_dir)
     t = v.tables
     tasks_with_cluster = v.tasks.where(F.col("cluster_id").isNotNull())
@@ -477,6 +551,7 @@ def column_usage(spark: SparkSession, tables_dir: str, warehouse: str | None = N
 
 
 def update_column_usage(store: TableStore, history: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Process the statements newer than the store's column-usage table and append their rows."""
     pending = lineage.pending_statements(history, store.read("sql_columns"))
     rows = conform(lineage.column_usage(pending, catalog), lineage.SQL_COLUMNS_SCHEMA)
     if not store.exists("sql_columns"):

@@ -164,3 +164,17 @@ def test_remove_duplicates_keeping_the_first(spark):
                                      order=["ingestion_date", "usage_start_time"]).collect()
     got = sorted(((r.record_id or "-"), r.record_type) for r in kept)
     assert got == [("-", "ORIGINAL"), ("r1", "ORIGINAL"), ("r2", "ORIGINAL")]
+
+
+def test_hot_key_duplicates_stay_exact(spark):
+    # One record id holds a third of the rows, as exact copies and as variants.
+    d = dt.date(2024, 1, 5)
+    hot = [("hot", ts(1), d, "ORIGINAL", Decimal("1"), {"a": "1"})] * 3000
+    hot += [("hot", ts(1 + i % 9), d, "RESTATEMENT", Decimal(i), None) for i in range(2000)]
+    cold = [(f"r{i}", ts(2), d, "ORIGINAL", Decimal("1"), None) for i in range(10000)]
+    df = spark.createDataFrame(hot + cold, USAGE)
+    listed = quality.list_duplicates(df, ["record_id"], ["ingestion_date", "usage_start_time", "record_type"])
+    assert listed.count() == 4999
+    assert quality.remove_duplicates(df, ["record_id"]).count() == 10000
+    counts = quality.row_counts(df).first()
+    assert (counts.row_count, counts.distinct_rows) == (15000, 10000 + 1 + 2000)
