@@ -109,6 +109,33 @@ def record_entries(record: Column, promote: Iterable[str] = (), drop: Iterable[s
     return renamed
 
 
+def group_dotted_keys(entries: Column) -> Column:
+    """Move top-level keys ``a.b.rest`` into an object entry ``a.b`` holding ``rest``.
+
+    A two-part key ``a.b`` becomes the object's ``""`` entry. Keys without
+    a dot are kept in place; the grouped objects follow them. After name
+    sanitising the object's column is ``a_b``.
+    """
+    def parts(e: Column) -> Column:
+        return F.split(e["key"], r"\.")
+
+    dotted = F.filter(entries, lambda e: F.size(parts(e)) >= 2)
+    plain = F.filter(entries, lambda e: F.size(parts(e)) < 2)
+    prefixes = F.array_distinct(F.transform(
+        dotted, lambda e: F.array_join(F.slice(parts(e), 1, 2), ".")))
+
+    def grouped(prefix: Column) -> Column:
+        members = F.filter(dotted, lambda e: F.array_join(F.slice(parts(e), 1, 2), ".") == prefix)
+        children = F.transform(members, lambda e: F.struct(
+            F.array_join(F.slice(parts(e), 3, F.greatest(F.size(parts(e)) - 2, F.lit(1))), ".")
+            .alias("key"),
+            e["value"].alias("value")))
+        obj = F.parse_json(F.to_json(F.map_from_entries(children)))
+        return F.struct(prefix.alias("key"), obj.alias("value"))
+
+    return F.concat(plain, F.transform(prefixes, grouped))
+
+
 def entries_map(entries: Column) -> Column:
     """The entries as a ``map<string, variant>``; on a repeated key the later entry wins.
 
@@ -197,16 +224,20 @@ def infer_key_types(df: DataFrame, entries_col: str = "entries") -> dict[str, st
 
 def flatten_documents(docs: DataFrame, record_col: str, promote: Iterable[str] = (),
                       exclude: Iterable[str] = (), columns: Mapping[str, str] | None = None,
-                      keep: Sequence[str] = ()) -> DataFrame:
+                      keep: Sequence[str] = (), group_dotted: bool = False) -> DataFrame:
     """One row per JSON object in ``record_col``; ``keep`` columns are carried along.
 
     Objects under a key in ``promote`` are replaced by their children (one
     level deep, no prefix; the later key wins on a clash); names are
     sanitised and then ``exclude`` is applied; values are normalised. The
     columns are ``columns`` when given, else every key with its widest
-    observed type (one distributed aggregation).
+    observed type (one distributed aggregation). With ``group_dotted``,
+    dotted top-level keys are first regrouped (:func:`group_dotted_keys`).
     """
-    entries = record_entries(parse_record(F.col(record_col)), promote, exclude)
+    record = parse_record(F.col(record_col))
+    if group_dotted:
+        record = F.map_from_entries(group_dotted_keys(F.map_entries(record)))
+    entries = record_entries(record, promote, exclude)
     with_entries = docs.withColumn("_e", entries)
     if columns is None:
         columns = infer_key_types(with_entries, "_e")

@@ -158,3 +158,13 @@ def test_normalize_values_and_names(spark):
     row = normalize_values(sanitize_names(df), nan_text=True).first()
     assert tuple(row) == ("true", None, None, None, "[1]")
     assert sanitize_names(df).columns == ["a_flag", "b_text", "c", "d", "e"]
+
+
+def test_dotted_keys_are_grouped(spark):
+    from costlens.functions.documents import flatten_documents
+    # Made-up record with dotted keys, as some listing APIs return them.
+    docs = spark.createDataFrame([("d1", '{"id": 1, "spark.conf.x": "1", "spark.conf": "base", "a.b.c.d": 2}')],
+                                 "id string, doc string")
+    row = flatten_documents(docs, "doc", keep=("id",), group_dotted=True).first()
+    assert json.loads(row.spark_conf) == {"x": "1", "": "base"}
+    assert json.loads(row.a_b) == {"c.d": 2}
