@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from costlens.functions.documents import drop_empty_columns
 from costlens.operators.quality import distinct_rows
+from costlens.session import cut_lineage
 from costlens.sources.store import TableStore
 
 EPOCH_FLOOR = dt.datetime(1900, 1, 1, tzinfo=dt.timezone.utc)
@@ -76,8 +77,11 @@ def snapshot_replace(df: DataFrame, store: TableStore, name: str,
     With ``skip_empty`` an empty batch leaves the table as it is (document
     snapshots); otherwise the table is replaced unconditionally (table copies).
     """
-    if skip_empty and df.isEmpty():
-        return store.read(name)
+    if skip_empty:
+        # Materialised once, so the emptiness check and the write share it.
+        df = cut_lineage(df)
+        if df.isEmpty():
+            return store.read(name)
     store.replace(name, df)
     return store.read(name)
 
@@ -135,6 +139,9 @@ def load_batch(batch: DataFrame, store: TableStore, name: str, key: Sequence[str
     merged table is written as a new version, so the previous one stays
     readable while it is computed.
     """
+    # The batch is materialised once (in the shared checkpoint folder), so
+    # the emptiness check, the merge and the write do not recompute it.
+    batch = cut_lineage(batch)
     if batch.isEmpty():
         return store.read(name)
     rows = distinct_rows(drop_empty_columns(batch) if drop_empty else batch)
