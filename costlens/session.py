@@ -47,12 +47,6 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The configured checkpoint folder, or None when the session has none."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    return configured or spark.sparkContext.getCheckpointDir()
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and read it back.
 
@@ -60,8 +54,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     and survives lost executors. Without a configured checkpoint folder the
     frame is returned unchanged (the plan is then simply recomputed).
     """
-    if checkpoint_dir(df.sparkSession) is None:
-        return df
+    spark = df.sparkSession
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            return df
+        # The session names the shared folder; the context checkpoints there.
+        context.setCheckpointDir(configured)
     return df.checkpoint(eager=True)
 
 
