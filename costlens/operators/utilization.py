@@ -53,23 +53,25 @@ def peak_usage(timeline: DataFrame) -> DataFrame:
 def minute_spine(timeline: DataFrame) -> DataFrame:
     """Every minute per workspace, from one minute before its first sample to its last.
 
-    Built day by day: days are exploded first and spread over tasks, then
-    each day expands to at most 1,440 minutes, so no row holds a huge array.
+    Built day by day on epoch-minute numbers: days are exploded first and
+    spread over tasks, then each day expands to at most 1,440 minutes, so no
+    row holds a huge array. Integer minutes keep the spine independent of
+    the session time zone (no daylight-saving days).
     """
-    minute = truncate_seconds(F.col("start_time"), 60)
+    minute = F.floor(F.unix_seconds(F.col("start_time")) / 60)
     bounds = (timeline.groupBy("workspace_id")
-              .agg((F.min(minute) - F.expr("interval 1 minute")).alias("_first"),
-                   F.max(minute).alias("_last")))
-    day = F.expr("interval 1 day")
+              .agg((F.min(minute) - 1).alias("_first"), F.max(minute).alias("_last")))
+    per_day = 1440
     days = bounds.select(
         "workspace_id", "_first", "_last",
-        F.explode(F.sequence(truncate_seconds(F.col("_first"), 86400),
-                             truncate_seconds(F.col("_last"), 86400), day)).alias("_day"))
+        F.explode(F.sequence(F.floor(F.col("_first") / per_day),
+                             F.floor(F.col("_last") / per_day))).alias("_day"))
     days = days.repartition("workspace_id", "_day")
-    lo = F.greatest(F.col("_first"), F.col("_day"))
-    hi = F.least(F.col("_last"), F.col("_day") + F.expr("interval 1439 minutes"))
-    return days.select("workspace_id", F.explode(F.sequence(lo, hi, F.expr("interval 1 minute")))
-                       .alias("time_metric_minute"))
+    lo = F.greatest(F.col("_first"), F.col("_day") * per_day)
+    hi = F.least(F.col("_last"), F.col("_day") * per_day + (per_day - 1))
+    minutes = days.select("workspace_id", F.explode(F.sequence(lo, hi)).alias("_minute"))
+    return minutes.select("workspace_id",
+                          F.timestamp_seconds(F.col("_minute") * 60).alias("time_metric_minute"))
 
 
 def usage_minute_matrix(timeline: DataFrame, node_types: DataFrame,

@@ -66,3 +66,17 @@ def test_memory_share(samples, node_types):
     rows = {r.metric_minute: r.perc_memory_used
             for r in utilization.memory_per_minute(matrix, "2024-01-01").collect()}
     assert rows[0] == pytest.approx(100 * 600.0 / 2000)
+
+
+def test_minute_spine_ignores_session_time_zone(spark):
+    # Samples either side of a daylight-saving change in the session's zone.
+    rows = [("w1", "i1", "small", False, dt.datetime(2024, 3, 10, 9, 0, tzinfo=UTC), 0, 0, 1.0, 1.0, 1.0, 1.0),
+            ("w1", "i1", "small", False, dt.datetime(2024, 3, 11, 11, 0, tzinfo=UTC), 0, 0, 1.0, 1.0, 1.0, 1.0)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        minutes = [r.time_metric_minute for r in utilization.minute_spine(df).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert len(minutes) == len(set(minutes)) == 26 * 60 + 2
