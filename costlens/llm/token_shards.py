@@ -13,6 +13,7 @@ from __future__ import annotations
 import sys
 import types
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +27,7 @@ from costlens.llm.text import whole_text
 
 END_ID = 2
 SHARD_TOKENS = 1 << 21
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_500_000
 _BLOCK = 512
 
 
@@ -133,19 +134,25 @@ def _word_ids(tokenizer_file: str) -> tuple[object, dict[bytes, bytes]]:
 def encode(texts: list[str], tokenizer_file: str) -> Iterator[np.ndarray]:
     """The token ids of each text, without special tokens.
 
-    For tokenizers that drop white space and never join text across it: words
-    are then encoded alone, each only once while it is remembered.
+    For tokenizers that lower letters, drop white space and never join text
+    across it: words are then encoded alone, each only once while remembered.
     """
     tokenizer, known = _word_ids(tokenizer_file)
     for text in texts:
-        words = text.encode("utf-8", "replace").split()
-        new = list({word for word in words if word not in known})
+        coded = text.encode("utf-8", "replace")
+        # The tokenizer lowers letters itself, but special tokens (<|...|>) are found before that.
+        words = (coded if b"<|" in coded else coded.lower()).split()
+        new = {word for word in words if word not in known}
+        if len(known) + 2 * len(new) > CACHED_WORDS:
+            known.clear()
+            new = set(words)
         if new:
-            if len(known) > CACHED_WORDS:
-                known.clear()
-                new = list(set(words))
-            coded = tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-            known.update((word, np.array(c.ids, dtype=np.uint32).tobytes()) for word, c in zip(new, coded))
+            # A comma or full stop after an ASCII letter is a token of its own.
+            stems = {word: word[:-1] for word in new if word[-1:] in (b",", b".") and word[-2:-1].isalpha()}
+            plain = [word for word in {stems.get(word, word) for word in new} | {b",", b"."} if word not in known]
+            ids = tokenizer.encode_batch_fast([word.decode() for word in plain], add_special_tokens=False)
+            known.update((word, array("I", c.ids).tobytes()) for word, c in zip(plain, ids))
+            known.update((word, known[stem] + known[word[-1:]]) for word, stem in stems.items())
         yield np.frombuffer(b"".join([known[word] for word in words]), dtype=np.uint32)
 
 
