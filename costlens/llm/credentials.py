@@ -135,7 +135,7 @@ def redact(docs: DataFrame, forest: list[trees.Tree], text: str = "text", path:
     """The documents with each credential's value replaced by ``[removed]``.
 
     All rows and columns stay; texts without credentials stay as they are,
-    null included. ``n_chars``, if present, is the length of the new text.
+    null included. ``n_chars``, if present, is updated where the text changed.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
     rows = _judged(docs.select(row, F.col(text).alias("text"), F.col(path).alias("path")), forest)
@@ -143,5 +143,6 @@ def redact(docs: DataFrame, forest: list[trees.Tree], text: str = "text", path:
         F.concat(F.regexp_extract(x.found, f"^{_NAMED}", 0), F.lit(REDACTED))))
     pieces = F.zip_with("between", kept, lambda piece, found: F.concat(piece, F.coalesce(found, F.lit(""))))
     rows = rows.select("document", F.coalesce(F.array_join(pieces, ""), "text").alias("left"))
-    changed = {text: F.col("left"), "n_chars": F.length("left").cast("bigint")}
+    changed = {text: F.col("left"), "n_chars": F.when(
+        F.col("left").eqNullSafe(F.col(f"document.`{text}`")), F.col("document.n_chars")).otherwise(F.length("left"))}
     return rows.select(*[changed.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns])

@@ -53,6 +53,10 @@ LABELLED_PAGES = [
      (3, 1.0, 1, 1, 0)],
     [(2, 0.0, 0, 0, 0), (3, 0.0, 0, 0, 0), (4, 1.0, 0, 0, 0), (60, 0.9, 0, 0, 0), (40, 0.8, 0, 0, 0),
      (5, 1.0, 0, 0, 0), (6, 0.0, 0, 0, 0)],
+    [(1, 1.0, 0, 0, 0), (1, 1.0, 0, 0, 0), (50, 0.0, 0, 0, 1), (45, 0.0, 0, 0, 1)],
+    [(6, 0.0, 0, 1, 1), (40, 0.0, 0, 1, 1), (2, 0.0, 0, 1, 1)],
+    [(30, 0.0, 0, 1, 1)],
+    [(70, 0.0, 0, 0, 1), (20, 0.0, 0, 0, 1)],
 ]
 
 

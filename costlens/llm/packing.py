@@ -47,7 +47,7 @@ def best_fit(lengths: np.ndarray, sources: np.ndarray, clusters: np.ndarray, cap
     """
     fewest = max(1, -(-int(lengths.sum()) // capacity))
     _, source, count = np.unique(sources, return_inverse=True, return_counts=True)
-    source_bits = _bits(source, _turn(source, 1 + count[source] // fewest))
+    source_bits = _bits(source, _turn(source, -(-count[source] // fewest)))
     cluster_bits = _bits(clusters, np.zeros(len(clusters), dtype=int))
     sequence = np.empty(len(lengths), dtype=np.int64)
     held: list[list[int]] = []

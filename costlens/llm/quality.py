@@ -153,7 +153,7 @@ def judge(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str
 def clean(docs: DataFrame, text: str = "text", host: str = "source", **limits) -> DataFrame:
     """The documents that pass, without their removed lines; other columns stay as they are.
 
-    ``n_chars``, if present, is the length of the text that is left.
+    ``n_chars``, if present, is updated where lines were removed.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
     rows = docs.select(row, F.col(text).alias("text"), F.length(text).alias("text_chars"),
@@ -163,5 +163,6 @@ def clean(docs: DataFrame, text: str = "text", host: str = "source", **limits) -
     left = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(F.filter(
         F.split("text", "\n"), lambda line: ~F.array_contains("removed", _line_hash(line))), "\n"))
     passed = passed.select("document", left.alias("left"))
-    changed = {text: F.col("left"), "n_chars": F.length("left").cast("bigint")}
+    changed = {text: F.col("left"), "n_chars": F.when(
+        F.col("left").eqNullSafe(F.col(f"document.`{text}`")), F.col("document.n_chars")).otherwise(F.length("left"))}
     return passed.select(*[changed.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns])

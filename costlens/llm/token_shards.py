@@ -10,6 +10,7 @@ Parquet table, so shards are committed whole and live in any store.
 
 from __future__ import annotations
 
+import os
 import sys
 import types
 import zlib
@@ -126,6 +127,8 @@ def _word_ids(tokenizer_file: str) -> tuple[object, dict[bytes, bytes]]:
     if not hasattr(kept, "by_file"):
         kept.by_file = {}
     if tokenizer_file not in kept.by_file:
+        # Spark already gives every core a task; threads of its own would only wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         kept.by_file[tokenizer_file] = Tokenizer.from_file(tokenizer_file), {}
     return kept.by_file[tokenizer_file]
