@@ -22,5 +22,8 @@ INFRA_MARKUPS = {
 # The billing tag whose values own usage in the tag cost report.
 OWNER_TAG = "x_Owner"
 
+# The billing tag that names the cost center of usage.
+COST_CENTER_TAG = "CostCenter"
+
 # Prefix of the host name that carries a workspace id in saved API page URLs.
 WORKSPACE_URL_PREFIX = "https://ws-"

@@ -49,11 +49,16 @@ def clusters_all(history: DataFrame, pinned: DataFrame) -> DataFrame:
     """Every (cluster id, name) pair of the history with the cluster's pinned details.
 
     ``last_change_time`` is the pair's latest change; a missing security mode
-    becomes ``''``. The history is reduced to its pairs before the join.
+    becomes ``''``. A cluster pinned in several workspaces takes the details of
+    its latest activity, then of the latest snapshot. Both sides are reduced
+    before the join.
     """
     pairs = (history.groupBy("cluster_id", "cluster_name")
              .agg(F.max("change_time").alias("last_change_time")))
-    details = pinned.select("cluster_id", "data_security_mode", *CLUSTER_DETAIL_COLUMNS)
+    columns = ("data_security_mode", *CLUSTER_DETAIL_COLUMNS)
+    details = pinned.groupBy("cluster_id").agg(F.max_by(
+        F.struct(*columns), F.struct("last_activity_time", "snapshot_time", "workspace_id")).alias("d"))
+    details = details.select("cluster_id", "d.*")
     return (pairs.join(details, "cluster_id", "left")
             .select("cluster_id", "cluster_name", "last_change_time",
                     F.coalesce(F.col("data_security_mode"), F.lit("")).alias("data_security_mode"),

@@ -26,12 +26,15 @@ from pyspark.sql import functions as F
 # a comment, or a comment marker inside a literal, is handled. Written as
 # unrolled loops (no alternation inside a repetition) so long texts scan in
 # linear time.
-_NOISE = (r"'[^']*(?:''[^']*)*'"
-          r"|\"[^\"]*(?:\"\"[^\"]*)*\""
+_NOISE = (r"'[^'\\]*(?:(?:''|\\[\s\S])[^'\\]*)*'"
+          r"|\"[^\"\\]*(?:(?:\"\"|\\[\s\S])[^\"\\]*)*\""
           r"|--[^\n]*"
           r"|/\*[^*]*\*+(?:[^/*][^*]*\*+)*/")
 _NAME = r"(?:`[^`]+`|[A-Za-z_][A-Za-z0-9_]*)"
-_TABLE_REF = rf"(?i)\b(?:FROM|JOIN)\s+({_NAME}(?:\s*\.\s*{_NAME}){{0,2}})"
+_TABLE = rf"{_NAME}(?:\s*\.\s*{_NAME}){{0,2}}"
+# One table or several separated by commas, each with or without an alias.
+_ALIASED = rf"{_TABLE}(?:\s+(?:AS\s+)?{_NAME})?"
+_TABLE_LIST = rf"(?i)\b(?:FROM|JOIN)\s+({_TABLE}(?:(?:\s+(?:AS\s+)?{_NAME})?\s*,\s*{_ALIASED})*)"
 _IDENTIFIER = r"(`[^`]+`|[A-Za-z_][A-Za-z0-9_]*)"
 _STAR = r"(?i)(?:\bSELECT\s+(?:DISTINCT\s+)?|,\s*|\.)\*"
 
@@ -87,8 +90,10 @@ def column_usage(statements: DataFrame, column_catalog: DataFrame) -> DataFrame:
     refs = stmt.select(
         "statement_id", "executed_by", "start_time", "end_time",
         (F.col("_clean").contains("*") & F.regexp_like(F.col("_clean"), F.lit(_STAR))).alias("_star"),
-        F.explode(F.array_distinct(F.regexp_extract_all(F.col("_clean"), F.lit(_TABLE_REF), 1)))
-        .alias("_ref"))
+        F.explode(F.array_distinct(F.transform(
+            F.flatten(F.transform(F.regexp_extract_all(F.col("_clean"), F.lit(_TABLE_LIST), F.lit(1)),
+                                  lambda tables: F.split(tables, ","))),
+            lambda table: F.regexp_extract(table, _TABLE, 0)))).alias("_ref"))
     parts = F.transform(F.split(F.regexp_replace(F.col("_ref"), r"\s", ""), r"\."), _unquote)
     refs = refs.select("*", F.size(parts).alias("_n"),
                        F.try_element_at(parts, F.lit(-1)).alias("_t"),

@@ -88,6 +88,13 @@ def unpriced_usage(usage: DataFrame, list_prices: DataFrame) -> DataFrame:
                     "usage_end_time", "usage_quantity", reason.alias("reason")))
 
 
+def unpriced_usage_summary(unpriced: DataFrame) -> DataFrame:
+    """Rows and quantity that pricing drops, per reason, SKU and UTC month of the usage's start."""
+    return (unpriced.groupBy("reason", "sku_name", month_start(utc_date(F.col("usage_start_time"))).alias("usage_month"))
+            .agg(F.count(F.lit(1)).alias("usage_rows"),
+                 F.sum("usage_quantity").cast("decimal(38,4)").alias("usage_quantity")))
+
+
 def usage_cost(usage: DataFrame, list_prices: DataFrame, rates: DataFrame) -> DataFrame:
     """Priced usage with discounted, infrastructure and total cost.
 

@@ -170,10 +170,9 @@ def usage_price_check(usage: DataFrame, list_prices: DataFrame) -> DataFrame:
     u = usage.select("cloud", "sku_name", "usage_start_time", "usage_end_time").alias("u")
     p = price_columns(list_prices).alias("p")
     matched = u.join(p, price_match(u, p), "left_semi").agg(F.count(F.lit(1)).alias("n"))
-    unmatched = u.join(p, price_match(u, p), "left_anti").agg(F.count(F.lit(1)).alias("n"))
+    total = usage.agg(F.count(F.lit(1)).alias("n")).scalar()
     return matched.select(F.lit("usage_to_prices").alias("check_name"),
-                          F.col("n").alias("matched"),
-                          unmatched.select("n").scalar().alias("unmatched"))
+                          F.col("n").alias("matched"), (total - F.col("n")).alias("unmatched"))
 
 
 def usage_metadata_coverage(cost: DataFrame) -> DataFrame:
@@ -188,6 +187,12 @@ def usage_metadata_coverage(cost: DataFrame) -> DataFrame:
         F.count_distinct(meta["dlt_pipeline_id"]).alias("dlt_pipelines"))
 
 
-def usage_metadata_sample(cost: DataFrame, rows: int = 100) -> DataFrame:
-    """A few usage metadata values for eyeballing, as the manual checks show them."""
-    return cost.select("usage_metadata").limit(rows)
+def usage_metadata_filled(cost: DataFrame) -> DataFrame:
+    """Which ids billing fills in: usage rows per combination of filled metadata fields.
+
+    ``filled_ids`` lists the names of the fields that are not NULL, in order,
+    separated by commas; it is empty where usage carries no id at all.
+    """
+    names = cost.schema["usage_metadata"].dataType.names
+    filled = F.concat_ws(",", *[F.when(F.col("usage_metadata")[n].isNotNull(), F.lit(n)) for n in sorted(names)])
+    return cost.groupBy(filled.alias("filled_ids")).agg(F.count(F.lit(1)).alias("usage_rows"))

@@ -255,7 +255,9 @@ def duration_variance(runs: DataFrame, start: str, end: str, top_n: int = 10,
     quartiles = exact_quantiles(rows, ["job_name"], "s",
                                 {"q1_duration": 0.25, "median_duration": 0.5,
                                  "q3_duration": 0.75})
-    joined = stats.join(quartiles, "job_name", "left")
+    # Null-safe, so that runs of unnamed jobs keep their quartiles.
+    named = quartiles.withColumnRenamed("job_name", "quartile_name")
+    joined = stats.join(named, F.col("job_name").eqNullSafe(F.col("quartile_name")), "left").drop("quartile_name")
     ordered = joined.orderBy(F.round("variance", 6).desc_nulls_last(), F.col("job_name").asc())
     if skip:
         ordered = ordered.offset(skip)
@@ -339,10 +341,8 @@ def job_status_by_day(runs: DataFrame) -> DataFrame:
 
 
 def job_run_log(runs: DataFrame) -> DataFrame:
-    """Day, outcome and job name of every run of a known job, newest first."""
-    return (runs.select("id", "start_time", F.col("usage_date").alias("day_date"),
-                        "result_state", "job_name")
-            .orderBy(F.col("start_time").desc()))
+    """Day, outcome and job name of every run of a known job."""
+    return runs.select("id", "start_time", F.col("usage_date").alias("day_date"), "result_state", "job_name")
 
 
 # --- retries and task detail ------------------------------------------------

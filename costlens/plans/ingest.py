@@ -30,10 +30,10 @@ def load_runs_and_tasks(pages: DataFrame, store: TableStore) -> tuple[DataFrame,
                                      ("workspace_id",), inclusive=True)
     tasks = extract.tasks_from_kept(kept).join(
         batch.select("workspace_id", "run_id"), ["workspace_id", "run_id"], "left_semi")
-    # Store reads are pinned to the version current when they were made, so
-    # the task batch still sees the runs table as it was before this load.
-    run_table = load_batch(batch, store, extract.RUNS.table, ["id"])
+    # The runs table holds the cursor, so it is written last: a load that stops
+    # in between is done again in full, and keyed tasks are not doubled by that.
     task_table = load_batch(tasks, store, "job_runs_tasks", ["task_id"])
+    run_table = load_batch(batch, store, extract.RUNS.table, ["id"])
     return (conform(run_table, extract.RUNS.columns) if run_table is not None else None,
             conform(task_table, extract.TASK_COLUMNS) if task_table is not None else None)
 

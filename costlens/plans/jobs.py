@@ -51,6 +51,11 @@ def unpriced_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pricing.unpriced_usage(t.billing_usage, t.list_prices)
 
 
+def unpriced_usage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much usage pricing drops: rows and quantity per reason, SKU and month."""
+    return pricing.unpriced_usage_summary(unpriced_usage(spark, tables_dir))
+
+
 def usage_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every priced usage row with list, discounted, infrastructure and total cost for its month's rates."""
     return CostViews(spark, tables_dir).usage_cost
@@ -61,6 +66,11 @@ def cost_by_tag_daily(spark: SparkSession, tables_dir: str, tag: str = config.OW
     return pricing.cost_by_tag_daily(CostViews(spark, tables_dir).usage_cost, tag)
 
 
+def cost_by_cost_center_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Discounted cost per cost-center tag value and day, and each value's share of the day."""
+    return cost_by_tag_daily(spark, tables_dir, config.COST_CENTER_TAG)
+
+
 def cost_by_workspace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Discounted, infrastructure and total cost per named workspace, day and SKU."""
     return CostViews(spark, tables_dir).workspace_costs
@@ -98,9 +108,9 @@ def usage_metadata_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.usage_metadata_coverage(CostViews(spark, tables_dir).usage_cost)
 
 
-def usage_metadata_sample(spark: SparkSession, tables_dir: str, rows: int = 100) -> DataFrame:
-    """A bounded sample of the usage metadata on priced usage, to see which ids billing fills in."""
-    return quality.usage_metadata_sample(CostViews(spark, tables_dir).usage_cost, rows)
+def usage_metadata_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Priced usage rows per combination of ids that billing fills in."""
+    return quality.usage_metadata_filled(CostViews(spark, tables_dir).usage_cost)
 
 
 # --- dimensions -----------------------------------------------------------------

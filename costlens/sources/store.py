@@ -4,8 +4,9 @@ Plain Parquet folders cannot be replaced atomically, and replacing a table
 that the new contents were computed from would delete its own input. Each
 table here is a folder of numbered versions ``v00000001``, ``v00000002``, ...;
 a version counts once its ``_SUCCESS`` marker is written. Replacing a table
-writes the next version; appending adds files to the current one. Readers
-always see the newest committed version. Old versions are never deleted by
+writes the next version; an append gets a folder of its own beside the version
+it extends (``v00000001.0001``) and counts as a whole or not at all. Readers
+always see the newest committed version with its committed appends. Old versions are never deleted by
 this code: retention is left to the operator of the storage. One writer per
 table is assumed.
 """
@@ -17,6 +18,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION = re.compile(r"^v(\d{8})$")
+_APPEND = re.compile(r"^v(\d{8})\.(\d{4,})$")
 
 
 class TableStore:
@@ -31,19 +33,23 @@ class TableStore:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _version_dirs(self, name: str) -> list[tuple[int, bool]]:
-        """(version, committed) for every version folder of a table."""
+    def _folders(self, name: str, pattern: re.Pattern) -> list[tuple[tuple[int, ...], bool]]:
+        """(numbers in its name, committed) for every folder of a table that fits ``pattern``."""
         folder = self._Path(self.table_dir(name))
         if not self._fs.exists(folder):
             return []
         found = []
         for status in self._fs.listStatus(folder):
-            match = _VERSION.match(status.getPath().getName())
+            match = pattern.match(status.getPath().getName())
             if match and status.isDirectory():
                 committed = self._fs.exists(self._Path(status.getPath(), "_SUCCESS"))
-                found.append((int(match.group(1)), committed))
+                found.append((tuple(map(int, match.groups())), committed))
         return sorted(found)
 
+    def _version_dirs(self, name: str) -> list[tuple[int, bool]]:
+        """(version, committed) for every version folder of a table."""
+        return [(number, committed) for (number,), committed in self._folders(name, _VERSION)]
+
     def versions(self, name: str) -> list[int]:
         """Committed version numbers of a table, oldest first."""
         return [v for v, committed in self._version_dirs(name) if committed]
@@ -62,7 +68,10 @@ class TableStore:
         path = self.current_path(name)
         if path is None:
             return None
-        return self.spark.read.option("mergeSchema", "true").parquet(path)
+        version = self.versions(name)[-1]
+        appended = [f"{path}.{number:04d}" for (of, number), committed in self._folders(name, _APPEND)
+                    if of == version and committed]
+        return self.spark.read.option("mergeSchema", "true").parquet(path, *appended)
 
     def replace(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as the table's next version; the previous one stays readable.
@@ -78,11 +87,15 @@ class TableStore:
     def append(self, name: str, df: DataFrame) -> str:
         """Add ``df``'s rows to the current version (creating the table when missing).
 
-        New columns are allowed: files keep their own schema and readers merge
-        them, so older rows read NULL in a new column.
+        The rows go to a new folder, so those of a write that stopped halfway
+        are never read. New columns are allowed: files keep their own schema
+        and readers merge them, so older rows read NULL in a new column.
         """
         path = self.current_path(name)
         if path is None:
             return self.replace(name, df)
-        df.write.mode("append").parquet(path)
+        version = self.versions(name)[-1]
+        numbers = [number for (of, number), _ in self._folders(name, _APPEND) if of == version]
+        path = f"{path}.{max(numbers, default=0) + 1:04d}"
+        df.write.mode("errorifexists").parquet(path)
         return path
