@@ -52,22 +52,23 @@ def ngrams(texts: list[str], letters: np.ndarray) -> np.ndarray:
 
 
 def _unit(flags: np.ndarray) -> np.ndarray:
-    return flags / np.sqrt(np.maximum(flags.sum(axis=1, keepdims=True), 1))
+    size = flags.sum(axis=1, keepdims=True, dtype=np.float32)
+    return flags / np.sqrt(np.maximum(size, 1))
 
 
 def fit(flags: np.ndarray, languages: np.ndarray) -> tuple[list[str], np.ndarray]:
     """The languages and the matrix that scores n-gram rows, from labelled rows."""
     names = sorted(set(languages))
-    rows = _unit(flags).astype(np.float64)
     marks = np.concatenate([np.flatnonzero(languages == name)[:LANDMARKS] for name in names])
-    landmarks = rows[marks]
-    kernel = rows @ landmarks.T
+    landmarks = _unit(flags[marks])
+    kernel = np.concatenate([_unit(flags[at:at + _BATCH]) @ landmarks.T
+                             for at in range(0, len(flags), _BATCH)]).astype(np.float64)
     targets = np.stack([languages == name for name in names], axis=1).astype(np.float64)
     # Languages count alike, however many texts each has.
-    weight = (targets / targets.sum(axis=0)).sum(axis=1, keepdims=True) * len(rows) / len(names)
-    inner = kernel.T @ (weight * kernel) + RIDGE * len(rows) * (landmarks @ landmarks.T)
+    weight = (targets / targets.sum(axis=0)).sum(axis=1, keepdims=True) * len(flags) / len(names)
+    inner = kernel.T @ (weight * kernel) + RIDGE * len(flags) * kernel[marks]
     solved = np.linalg.lstsq(inner, kernel.T @ (weight * targets), rcond=1e-10)[0]
-    return names, (landmarks.T @ solved).astype(np.float32)
+    return names, landmarks.T @ solved.astype(np.float32)
 
 
 def train(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -96,7 +97,7 @@ def train(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text",
     sample = sample.withColumn("n", F.row_number().over(first)).filter(F.col("n") <= LABELLED)
     sample = sample.orderBy("lang", "n").toPandas()
     flags = np.unpackbits(np.stack([np.frombuffer(f, dtype=np.uint8) for f in sample["flags"]]), axis=1)
-    return fit(flags.astype(np.float32), sample["lang"].to_numpy())
+    return fit(flags, sample["lang"].to_numpy())
 
 
 def predict(model: tuple[list[str], np.ndarray], text: str = "text") -> Column:
