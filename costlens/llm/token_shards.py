@@ -49,7 +49,7 @@ class WaveletMatrix:
         for bit in reversed(range(max(1, int(ids.max(initial=0)).bit_length()))):
             ones = (ids & ids.dtype.type(1 << bit)).astype(bool)
             planes.append(np.packbits(ones))
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            ids = np.concatenate([ids[~ones], ids[ones]]) if bit else ids
         return cls(size, planes)
 
     def to_bytes(self) -> bytes:
@@ -145,10 +145,10 @@ def encode(texts: list[str], tokenizer_file: str) -> Iterator[np.ndarray]:
         coded = text.encode("utf-8", "replace")
         # The tokenizer lowers letters itself, but special tokens (<|...|>) are found before that.
         words = (coded if b"<|" in coded else coded.lower()).split()
-        new = {word for word in words if word not in known}
+        parts = [known.get(word) for word in words]
+        new = {word for word, part in zip(words, parts) if part is None} if None in parts else set()
         if len(known) + 2 * len(new) > CACHED_WORDS:
             known.clear()
-            new = set(words)
         if new:
             # A comma or full stop after an ASCII letter is a token of its own.
             stems = {word: word[:-1] for word in new if word[-1:] in (b",", b".") and word[-2:-1].isalpha()}
@@ -156,7 +156,8 @@ def encode(texts: list[str], tokenizer_file: str) -> Iterator[np.ndarray]:
             ids = tokenizer.encode_batch_fast([word.decode() for word in plain], add_special_tokens=False)
             known.update((word, array("I", c.ids).tobytes()) for word, c in zip(plain, ids))
             known.update((word, known[stem] + known[word[-1:]]) for word, stem in stems.items())
-        yield np.frombuffer(b"".join([known[word] for word in words]), dtype=np.uint32)
+            parts = [known[word] if part is None else part for word, part in zip(words, parts)]
+        yield np.frombuffer(b"".join(parts), dtype=np.uint32)
 
 
 def write(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = END_ID,
