@@ -2,6 +2,7 @@
 
     python -m costlens chargeback /data/tables --out /data/reports/chargeback
     python -m costlens hourly_refresh /data/tables --warehouse /data/warehouse
+    python -m costlens chargeback /data/tables --warehouse /data/warehouse
     python -m costlens --list
 
 Without ``--out`` the first rows are printed. Report parameters of a job
@@ -29,7 +30,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("--out", help="write the result as Parquet to this folder")
-    parser.add_argument("--warehouse", help="table store folder for jobs that load tables")
+    parser.add_argument("--warehouse", help="table store that load jobs fill and reports read")
     parser.add_argument("--param", action="append", default=[], help="report parameter name=value")
     parser.add_argument("--master", default=None, help="Spark master (default: from the environment)")
     parser.add_argument("--list", action="store_true", help="list the jobs")

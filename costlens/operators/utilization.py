@@ -9,6 +9,8 @@ multiplying by capacity, so used memory is in megabytes.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -129,34 +131,46 @@ def _minute_matrix(timeline: DataFrame, node_types: DataFrame) -> DataFrame:
                     "cpu_wait_cores_used", "tot_memory_mb", "tot_cpu_cores"))
 
 
-def busiest_date(timeline: DataFrame) -> Column:
-    """Scalar subquery: the UTC date holding the most samples (ties: the earliest)."""
-    per_day = timeline.groupBy(utc_date(F.col("start_time")).alias("d")).agg(
-        F.count(F.lit(1)).alias("n"))
-    return per_day.orderBy(F.col("n").desc(), F.col("d").asc()).limit(1).select("d").scalar()
+def busiest_day(timeline: DataFrame) -> str | None:
+    """The UTC day (``yyyy-mm-dd``) holding the most samples, the earliest of equals; None without samples."""
+    per_day = timeline.where(F.col("start_time").isNotNull()).groupBy(
+        utc_date(F.col("start_time")).alias("d")).agg(F.count(F.lit(1)).alias("n"))
+    first = per_day.orderBy(F.col("n").desc(), F.col("d").asc()).first()
+    return str(first["d"]) if first else None
+
+
+def samples_of_day(timeline: DataFrame, day: str | None) -> DataFrame:
+    """The samples of one UTC day; none for None.
+
+    The day's bounds are literals, so the filter reaches the scan.
+    """
+    if day is None:
+        return timeline.where(F.lit(False))
+    start = dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc)
+    return timeline.where((F.col("start_time") >= F.lit(start))
+                          & (F.col("start_time") < F.lit(start + dt.timedelta(days=1))))
 
 
-def _minutes_of(matrix: DataFrame, metric_date: Column | str) -> DataFrame:
-    day = F.lit(metric_date).cast("date") if isinstance(metric_date, str) else metric_date
-    return matrix.where(F.col("metric_date") == day)
+def _minutes_of(matrix: DataFrame, metric_date: str | None) -> DataFrame:
+    return matrix if metric_date is None else matrix.where(F.col("metric_date") == F.lit(metric_date).cast("date"))
 
 
 _MINUTE_KEYS = ("metric_date", "metric_hour", "metric_minute")
 
 
-def instances_per_minute(matrix: DataFrame, metric_date: Column | str) -> DataFrame:
-    """Distinct instances in each minute of one day, across workspaces."""
+def instances_per_minute(matrix: DataFrame, metric_date: str | None = None) -> DataFrame:
+    """Distinct instances in each minute of one day (or of the whole matrix), across workspaces."""
     return (_minutes_of(matrix, metric_date).groupBy(*_MINUTE_KEYS)
             .agg(F.count_distinct("instance_id").alias("num_instances")))
 
 
-def cpu_wait_per_minute(matrix: DataFrame, metric_date: Column | str) -> DataFrame:
+def cpu_wait_per_minute(matrix: DataFrame, metric_date: str | None = None) -> DataFrame:
     """Unweighted mean CPU wait percentage of the matrix rows in each minute of one day."""
     return (_minutes_of(matrix, metric_date).groupBy(*_MINUTE_KEYS)
             .agg(F.avg("cpu_wait_percent").alias("cpu_wait_percent")))
 
 
-def memory_per_minute(matrix: DataFrame, metric_date: Column | str) -> DataFrame:
+def memory_per_minute(matrix: DataFrame, metric_date: str | None = None) -> DataFrame:
     """Used memory over installed memory, 0-100, in each minute of one day."""
     rows = _minutes_of(matrix, metric_date).groupBy(*_MINUTE_KEYS).agg(
         F.sum("memory_mb_used").alias("_used"), F.sum("tot_memory_mb").alias("_total"))
@@ -165,7 +179,7 @@ def memory_per_minute(matrix: DataFrame, metric_date: Column | str) -> DataFrame
     return rows.select(*_MINUTE_KEYS, pct.cast("double").alias("perc_memory_used"))
 
 
-def network_per_minute(matrix: DataFrame, metric_date: Column | str) -> DataFrame:
+def network_per_minute(matrix: DataFrame, metric_date: str | None = None) -> DataFrame:
     """Bytes sent and received by all instances in each minute of one day."""
     return (_minutes_of(matrix, metric_date).groupBy(*_MINUTE_KEYS)
             .agg(F.sum("network_sent_bytes").alias("network_sent_bytes"),

@@ -4,6 +4,8 @@ Report jobs are lazy: they return the plan and the caller collects or
 writes it. Load jobs write to a table store - by default a fresh folder
 below the session's ``spark.checkpoint.dir`` - and return the table they
 loaded, read back. Report parameters default to the dashboards' defaults.
+With ``warehouse`` a report reads the tables that ``hourly_refresh`` loaded
+there instead of the source tables and saved pages.
 """
 
 from __future__ import annotations
@@ -36,341 +38,381 @@ def _store(spark: SparkSession, warehouse: str | None) -> TableStore:
     return TableStore(spark, warehouse or new_work_dir(spark, "warehouse"))
 
 
+def _views(spark: SparkSession, tables_dir: str, warehouse: str | None) -> CostViews:
+    """The views over a refreshed warehouse if one is given, else over the source tables."""
+    if warehouse:
+        return CostViews.from_store(spark, TableStore(spark, warehouse))
+    return CostViews(spark, tables_dir)
+
+
 # --- pricing and cost roll-ups ------------------------------------------------
 
-def price_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+def price_usage(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Usage rows with the list price in effect for their cloud, SKU and interval, and their list cost."""
-    t = SourceTables(spark, tables_dir)
+    t = _views(spark, tables_dir, warehouse).tables
     return pricing.price_usage(t.billing_usage, t.list_prices)
 
 
-def unpriced_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unpriced_usage(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Usage rows that no price covers, with the reason: no price for the SKU, not
     started yet, or straddling a price change."""
-    t = SourceTables(spark, tables_dir)
+    t = _views(spark, tables_dir, warehouse).tables
     return pricing.unpriced_usage(t.billing_usage, t.list_prices)
 
 
-def unpriced_usage_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def unpriced_usage_summary(spark: SparkSession, tables_dir: str,
+                           warehouse: str | None = None) -> DataFrame:
     """How much usage pricing drops: rows and quantity per reason, SKU and month."""
-    return pricing.unpriced_usage_summary(unpriced_usage(spark, tables_dir))
+    return pricing.unpriced_usage_summary(unpriced_usage(spark, tables_dir, warehouse))
 
 
-def usage_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+def usage_cost(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Every priced usage row with list, discounted, infrastructure and total cost for its month's rates."""
-    return CostViews(spark, tables_dir).usage_cost
+    return _views(spark, tables_dir, warehouse).usage_cost
 
 
-def cost_by_tag_daily(spark: SparkSession, tables_dir: str, tag: str = config.OWNER_TAG) -> DataFrame:
+def cost_by_tag_daily(spark: SparkSession, tables_dir: str, tag: str = config.OWNER_TAG,
+                      warehouse: str | None = None) -> DataFrame:
     """Discounted cost per owner-tag value and day, and each value's share of the day."""
-    return pricing.cost_by_tag_daily(CostViews(spark, tables_dir).usage_cost, tag)
+    return pricing.cost_by_tag_daily(_views(spark, tables_dir, warehouse).usage_cost, tag)
 
 
-def cost_by_cost_center_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cost_by_cost_center_daily(spark: SparkSession, tables_dir: str,
+                              warehouse: str | None = None) -> DataFrame:
     """Discounted cost per cost-center tag value and day, and each value's share of the day."""
-    return cost_by_tag_daily(spark, tables_dir, config.COST_CENTER_TAG)
+    return cost_by_tag_daily(spark, tables_dir, config.COST_CENTER_TAG, warehouse)
 
 
-def cost_by_workspace(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cost_by_workspace(spark: SparkSession, tables_dir: str,
+                      warehouse: str | None = None) -> DataFrame:
     """Discounted, infrastructure and total cost per named workspace, day and SKU."""
-    return CostViews(spark, tables_dir).workspace_costs
+    return _views(spark, tables_dir, warehouse).workspace_costs
 
 
-def cost_by_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cost_by_cluster(spark: SparkSession, tables_dir: str,
+                    warehouse: str | None = None) -> DataFrame:
     """Discounted, infrastructure and total cost per named workspace, day, SKU and known cluster."""
-    return CostViews(spark, tables_dir).cluster_costs
+    return _views(spark, tables_dir, warehouse).cluster_costs
 
 
 def monthly_workspace_cost(spark: SparkSession, tables_dir: str,
-                           workspaces: str = WORKSPACE_LIST, month: str = reports.ALL) -> DataFrame:
+                           workspaces: str = WORKSPACE_LIST, month: str = reports.ALL,
+                           warehouse: str | None = None) -> DataFrame:
     """Discounted and total cost per month for a ';'-separated list of workspace names."""
-    return reports.monthly_workspace_cost(CostViews(spark, tables_dir).workspace_costs,
+    return reports.monthly_workspace_cost(_views(spark, tables_dir, warehouse).workspace_costs,
                                           workspaces, month)
 
 
 def monthly_cluster_cost(spark: SparkSession, tables_dir: str, workspaces: str = reports.ALL,
                          cluster_prefix: str = CLUSTER_PREFIX,
-                         month: str = reports.ALL) -> DataFrame:
+                         month: str = reports.ALL, warehouse: str | None = None) -> DataFrame:
     """Discounted and total cost per month for clusters whose name starts with a prefix."""
-    return reports.monthly_cluster_cost(CostViews(spark, tables_dir).cluster_costs, workspaces,
+    return reports.monthly_cluster_cost(_views(spark, tables_dir, warehouse).cluster_costs, workspaces,
                                         cluster_prefix, month)
 
 
 def commit_burn_down(spark: SparkSession, tables_dir: str, start: str = PERIOD_START,
-                     end: str = PERIOD_END) -> DataFrame:
+                     end: str = PERIOD_END, warehouse: str | None = None) -> DataFrame:
     """Monthly list and discounted cost of named workspaces over a period, with running totals."""
-    v = CostViews(spark, tables_dir)
+    v = _views(spark, tables_dir, warehouse)
     return reports.commit_burn_down(v.usage_cost, v.workspaces, start, end)
 
 
-def usage_metadata_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+def usage_metadata_coverage(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """How many distinct runs, clusters, warehouses, pools, notebooks and flows priced usage refers to."""
-    return quality.usage_metadata_coverage(CostViews(spark, tables_dir).usage_cost)
+    return quality.usage_metadata_coverage(_views(spark, tables_dir, warehouse).usage_cost)
 
 
-def usage_metadata_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
+def usage_metadata_filled(spark: SparkSession, tables_dir: str,
+                          warehouse: str | None = None) -> DataFrame:
     """Priced usage rows per combination of ids that billing fills in."""
-    return quality.usage_metadata_filled(CostViews(spark, tables_dir).usage_cost)
+    return quality.usage_metadata_filled(_views(spark, tables_dir, warehouse).usage_cost)
 
 
 # --- dimensions -----------------------------------------------------------------
 
-def job_runs_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+def job_runs_enriched(spark: SparkSession, tables_dir: str,
+                      warehouse: str | None = None) -> DataFrame:
     """Runs of known jobs with the job name, start day and start second."""
-    return CostViews(spark, tables_dir).runs_enriched
+    return _views(spark, tables_dir, warehouse).runs_enriched
 
 
-def job_run_tasks_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+def job_run_tasks_enriched(spark: SparkSession, tables_dir: str,
+                           warehouse: str | None = None) -> DataFrame:
     """Task attempts of known jobs with the job name, attempt type, start day and start second."""
-    return CostViews(spark, tables_dir).tasks_enriched
+    return _views(spark, tables_dir, warehouse).tasks_enriched
 
 
-def clusters_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clusters_all(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Every (cluster id, name) pair of the cluster history with the cluster's pinned details."""
-    return CostViews(spark, tables_dir).clusters_all
+    return _views(spark, tables_dir, warehouse).clusters_all
 
 
-def clusters_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clusters_latest(spark: SparkSession, tables_dir: str,
+                    warehouse: str | None = None) -> DataFrame:
     """One current row per cluster: its latest name with pinned details."""
-    return CostViews(spark, tables_dir).clusters_latest
+    return _views(spark, tables_dir, warehouse).clusters_latest
 
 
 # --- apportionment --------------------------------------------------------------
 
-def job_run_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
+def job_run_duration(spark: SparkSession, tables_dir: str,
+                     warehouse: str | None = None) -> DataFrame:
     """Task execution time per run, cluster and day, with the run's outcome, creator and retries."""
-    return CostViews(spark, tables_dir).run_duration
+    return _views(spark, tables_dir, warehouse).run_duration
 
 
-def job_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
+def job_duration(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Run durations summed per job, outcome, retry class, creator, workspace, cluster and day."""
-    return CostViews(spark, tables_dir).job_duration
+    return _views(spark, tables_dir, warehouse).job_duration
 
 
-def creator_duration(spark: SparkSession, tables_dir: str) -> DataFrame:
+def creator_duration(spark: SparkSession, tables_dir: str,
+                     warehouse: str | None = None) -> DataFrame:
     """Run durations summed per creator, outcome, retry class, workspace, cluster and day."""
-    return CostViews(spark, tables_dir).creator_duration
+    return _views(spark, tables_dir, warehouse).creator_duration
 
 
-def cluster_daily_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cluster_daily_cost(spark: SparkSession, tables_dir: str,
+                       warehouse: str | None = None) -> DataFrame:
     """Each cluster's cost per day and workspace with that day's task time on it and its labels."""
-    return CostViews(spark, tables_dir).cluster_daily_cost
+    return _views(spark, tables_dir, warehouse).cluster_daily_cost
 
 
-def job_weighted_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+def job_weighted_cost(spark: SparkSession, tables_dir: str,
+                      warehouse: str | None = None) -> DataFrame:
     """Each cluster-day's total cost apportioned to job-duration rows by task time."""
-    return CostViews(spark, tables_dir).job_weighted_cost
+    return _views(spark, tables_dir, warehouse).job_weighted_cost
 
 
-def run_weighted_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_weighted_cost(spark: SparkSession, tables_dir: str,
+                      warehouse: str | None = None) -> DataFrame:
     """Each cluster-day's infrastructure, discounted and total cost apportioned to runs by task time."""
-    return CostViews(spark, tables_dir).run_weighted_cost
+    return _views(spark, tables_dir, warehouse).run_weighted_cost
 
 
-def creator_weighted_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
+def creator_weighted_cost(spark: SparkSession, tables_dir: str,
+                          warehouse: str | None = None) -> DataFrame:
     """Each cluster-day's total cost apportioned to creator-duration rows by task time."""
-    return CostViews(spark, tables_dir).creator_weighted_cost
+    return _views(spark, tables_dir, warehouse).creator_weighted_cost
 
 
-def creator_daily_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+def creator_daily_share(spark: SparkSession, tables_dir: str,
+                        warehouse: str | None = None) -> DataFrame:
     """Apportioned cost per creator and day and its share of the day's attributed cost."""
-    return apportion.creator_daily_share(CostViews(spark, tables_dir).creator_weighted_cost)
+    return apportion.creator_daily_share(_views(spark, tables_dir, warehouse).creator_weighted_cost)
 
 
 # --- chargeback and shared-cluster reports --------------------------------------
 
 def chargeback(spark: SparkSession, tables_dir: str, start: str = PERIOD_START,
-               end: str = PERIOD_END) -> DataFrame:
+               end: str = PERIOD_END, warehouse: str | None = None) -> DataFrame:
     """Shared-cluster cost charged back to job creators over a period, with each share of the total."""
-    return reports.chargeback(CostViews(spark, tables_dir).creator_weighted_cost, start, end)
+    return reports.chargeback(_views(spark, tables_dir, warehouse).creator_weighted_cost, start, end)
 
 
 def chargeback_by_period(spark: SparkSession, tables_dir: str, start: str = PERIOD_START,
-                         end: str = PERIOD_END) -> DataFrame:
+                         end: str = PERIOD_END, warehouse: str | None = None) -> DataFrame:
     """Chargeback per creator and day, each measured against the whole period's total."""
-    return reports.chargeback_by_period(CostViews(spark, tables_dir).creator_weighted_cost,
+    return reports.chargeback_by_period(_views(spark, tables_dir, warehouse).creator_weighted_cost,
                                         start, end)
 
 
 def chargeback_pivot(spark: SparkSession, tables_dir: str, start: str = PERIOD_START,
-                     end: str = PERIOD_END) -> DataFrame:
+                     end: str = PERIOD_END, warehouse: str | None = None) -> DataFrame:
     """Creator x month matrix of charged-back cost over a period."""
-    return reports.chargeback_pivot(CostViews(spark, tables_dir).creator_weighted_cost, start, end)
+    return reports.chargeback_pivot(_views(spark, tables_dir, warehouse).creator_weighted_cost, start, end)
 
 
 def shared_cluster_cost(spark: SparkSession, tables_dir: str, workspaces: str = reports.ALL,
-                        cluster_prefix: str = reports.ALL, month: str = REPORT_MONTH) -> DataFrame:
+                        cluster_prefix: str = reports.ALL, month: str = REPORT_MONTH,
+                        warehouse: str | None = None) -> DataFrame:
     """Job-apportioned cost per cluster name, security mode and month."""
-    return reports.shared_cluster_cost(CostViews(spark, tables_dir).job_weighted_cost,
+    return reports.shared_cluster_cost(_views(spark, tables_dir, warehouse).job_weighted_cost,
                                        workspaces, cluster_prefix, month)
 
 
 def shared_cluster_job_cost(spark: SparkSession, tables_dir: str, workspaces: str = reports.ALL,
                             cluster_prefix: str = "SHARED",
-                            month: str = REPORT_MONTH) -> DataFrame:
+                            month: str = REPORT_MONTH, warehouse: str | None = None) -> DataFrame:
     """Job-apportioned cost per cluster, job and workspace for clusters with a name prefix."""
-    return reports.shared_cluster_job_cost(CostViews(spark, tables_dir).job_weighted_cost,
+    return reports.shared_cluster_job_cost(_views(spark, tables_dir, warehouse).job_weighted_cost,
                                            workspaces, cluster_prefix, month)
 
 
 def job_cost_by_attempt(spark: SparkSession, tables_dir: str, start: str = PERIOD_START,
-                        end: str = PERIOD_END) -> DataFrame:
+                        end: str = PERIOD_END, warehouse: str | None = None) -> DataFrame:
     """Apportioned run cost and runs per job name and attempt type over a period."""
-    return reports.job_cost_by_attempt(CostViews(spark, tables_dir).run_weighted_cost, start, end)
+    return reports.job_cost_by_attempt(_views(spark, tables_dir, warehouse).run_weighted_cost, start, end)
 
 
 def retry_cost(spark: SparkSession, tables_dir: str, start: str = PERIOD_START,
-               end: str = PERIOD_END) -> DataFrame:
+               end: str = PERIOD_END, warehouse: str | None = None) -> DataFrame:
     """Apportioned cost of runs that retried tasks, per cluster and job name."""
-    return reports.retry_cost(CostViews(spark, tables_dir).run_weighted_cost, start, end)
+    return reports.retry_cost(_views(spark, tables_dir, warehouse).run_weighted_cost, start, end)
 
 
 def retry_errors(spark: SparkSession, tables_dir: str, start: str = PERIOD_START,
-                 end: str = PERIOD_END) -> DataFrame:
+                 end: str = PERIOD_END, warehouse: str | None = None) -> DataFrame:
     """Retry cost per cluster, job, day, outcome and message."""
-    return reports.retry_errors(CostViews(spark, tables_dir).run_weighted_cost, start, end)
+    return reports.retry_errors(_views(spark, tables_dir, warehouse).run_weighted_cost, start, end)
 
 
 # --- reliability reports --------------------------------------------------------
 
 def duration_variance(spark: SparkSession, tables_dir: str, start: str = PERIOD_START,
-                      end: str = PERIOD_END, top_n: int = 10, skip: int = 0) -> DataFrame:
+                      end: str = PERIOD_END, top_n: int = 10, skip: int = 0,
+                      warehouse: str | None = None) -> DataFrame:
     """The jobs whose successful runs vary most in duration: variance, range, mean and quartiles."""
-    return reports.duration_variance(CostViews(spark, tables_dir).runs_enriched, start, end,
+    return reports.duration_variance(_views(spark, tables_dir, warehouse).runs_enriched, start, end,
                                      top_n, skip)
 
 
 def job_timeline(spark: SparkSession, tables_dir: str, start: str = PERIOD_START,
-                 end: str = PERIOD_END, top_n: int = 50) -> DataFrame:
+                 end: str = PERIOD_END, top_n: int = 50, warehouse: str | None = None) -> DataFrame:
     """Mean run seconds per job, day, start minute and outcome for the most-run jobs."""
-    return reports.job_timeline(CostViews(spark, tables_dir).runs_enriched, start, end, top_n)
+    return reports.job_timeline(_views(spark, tables_dir, warehouse).runs_enriched, start, end, top_n)
 
 
 def run_outcomes(spark: SparkSession, tables_dir: str, start: str = PERIOD_START,
-                 end: str = PERIOD_END) -> DataFrame:
+                 end: str = PERIOD_END, warehouse: str | None = None) -> DataFrame:
     """Distinct runs and jobs per run outcome over a period."""
-    return reports.run_outcomes(CostViews(spark, tables_dir).runs_enriched, start, end)
+    return reports.run_outcomes(_views(spark, tables_dir, warehouse).runs_enriched, start, end)
 
 
 def failure_messages(spark: SparkSession, tables_dir: str, start: str = PERIOD_START,
-                     end: str = PERIOD_END) -> DataFrame:
+                     end: str = PERIOD_END, warehouse: str | None = None) -> DataFrame:
     """Distinct failed runs and jobs per failure message over a period."""
-    return reports.failure_messages(CostViews(spark, tables_dir).runs_enriched, start, end)
+    return reports.failure_messages(_views(spark, tables_dir, warehouse).runs_enriched, start, end)
 
 
 def failures_by_cluster(spark: SparkSession, tables_dir: str, start: str = PERIOD_START,
-                        end: str = PERIOD_END) -> DataFrame:
+                        end: str = PERIOD_END, warehouse: str | None = None) -> DataFrame:
     """Distinct failed task attempts, runs and jobs per cluster name and security mode."""
-    v = CostViews(spark, tables_dir)
+    v = _views(spark, tables_dir, warehouse)
     return reports.failures_by_cluster(v.tasks_enriched, v.clusters_latest, start, end)
 
 
-def active_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def active_jobs(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Distinct jobs that ran tasks, per workspace name."""
-    return reports.active_jobs(CostViews(spark, tables_dir).job_duration)
+    return reports.active_jobs(_views(spark, tables_dir, warehouse).job_duration)
 
 
-def active_jobs_overall(spark: SparkSession, tables_dir: str) -> DataFrame:
+def active_jobs_overall(spark: SparkSession, tables_dir: str,
+                        warehouse: str | None = None) -> DataFrame:
     """Distinct (workspace, job) pairs that ran tasks."""
-    return reports.active_jobs_overall(CostViews(spark, tables_dir).job_duration)
+    return reports.active_jobs_overall(_views(spark, tables_dir, warehouse).job_duration)
 
 
-def active_jobs_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+def active_jobs_by_day(spark: SparkSession, tables_dir: str,
+                       warehouse: str | None = None) -> DataFrame:
     """Distinct (workspace, job) pairs that ran tasks, per task start day."""
-    return reports.active_jobs_by_day(CostViews(spark, tables_dir).job_duration)
+    return reports.active_jobs_by_day(_views(spark, tables_dir, warehouse).job_duration)
 
 
-def job_status_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+def job_status_by_day(spark: SparkSession, tables_dir: str,
+                      warehouse: str | None = None) -> DataFrame:
     """Distinct jobs per start day and run outcome."""
-    return reports.job_status_by_day(CostViews(spark, tables_dir).runs_enriched)
+    return reports.job_status_by_day(_views(spark, tables_dir, warehouse).runs_enriched)
 
 
-def job_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+def job_run_log(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Day, outcome and job name of every run of a known job, newest first."""
-    return reports.job_run_log(CostViews(spark, tables_dir).runs_enriched)
+    return reports.job_run_log(_views(spark, tables_dir, warehouse).runs_enriched)
 
 
-def retries_by_attempt(spark: SparkSession, tables_dir: str) -> DataFrame:
+def retries_by_attempt(spark: SparkSession, tables_dir: str,
+                       warehouse: str | None = None) -> DataFrame:
     """Per retry attempt number: attempts, their natural log, and mean durations in seconds."""
-    return reports.retries_by_attempt(CostViews(spark, tables_dir).tasks)
+    return reports.retries_by_attempt(_views(spark, tables_dir, warehouse).tasks)
 
 
-def retried_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def retried_tasks(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Per job and task key, over retries only: attempts and longest durations."""
-    return reports.retried_tasks(CostViews(spark, tables_dir).tasks_enriched)
+    return reports.retried_tasks(_views(spark, tables_dir, warehouse).tasks_enriched)
 
 
-def job_task_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+def job_task_detail(spark: SparkSession, tables_dir: str,
+                    warehouse: str | None = None) -> DataFrame:
     """Every task attempt of every run of the most-run job."""
-    v = CostViews(spark, tables_dir)
+    v = _views(spark, tables_dir, warehouse)
     return reports.job_task_detail(v.runs_enriched, v.tasks_enriched,
                                    reports.most_run_job(v.runs_enriched))
 
 
-def latest_attempt_detail(spark: SparkSession, tables_dir: str, attempt: int = 1) -> DataFrame:
+def latest_attempt_detail(spark: SparkSession, tables_dir: str, attempt: int = 1,
+                          warehouse: str | None = None) -> DataFrame:
     """All tasks of the run holding the most-run job's latest-starting task at one attempt number."""
-    v = CostViews(spark, tables_dir)
+    v = _views(spark, tables_dir, warehouse)
     return reports.latest_attempt_detail(v.tasks_enriched, reports.most_run_job(v.runs_enriched),
                                          attempt)
 
 
-def cluster_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cluster_inventory(spark: SparkSession, tables_dir: str,
+                      warehouse: str | None = None) -> DataFrame:
     """Clusters with name, kind, security mode, autoscale, version, state and init scripts."""
-    return reports.cluster_inventory(CostViews(spark, tables_dir).clusters_latest)
+    return reports.cluster_inventory(_views(spark, tables_dir, warehouse).clusters_latest)
 
 
 def cluster_node_samples(spark: SparkSession, tables_dir: str,
-                         prefix: str = CLUSTER_PREFIX) -> DataFrame:
+                         prefix: str = CLUSTER_PREFIX, warehouse: str | None = None) -> DataFrame:
     """Node samples of clusters whose name starts with a case-sensitive prefix."""
-    t = SourceTables(spark, tables_dir)
+    t = _views(spark, tables_dir, warehouse).tables
     return reports.cluster_node_samples(t.cluster_history, t.node_timeline, prefix)
 
 
 # --- utilisation ------------------------------------------------------------------
 
-def nodes_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+def nodes_per_hour(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Distinct node instances per UTC date, hour and role."""
-    return utilization.nodes_per_hour(SourceTables(spark, tables_dir).node_timeline)
+    return utilization.nodes_per_hour(_views(spark, tables_dir, warehouse).tables.node_timeline)
 
 
-def peak_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+def peak_usage(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Per hour, the role and node type with the most distinct instances, ties kept."""
-    return utilization.peak_usage(SourceTables(spark, tables_dir).node_timeline)
+    return utilization.peak_usage(_views(spark, tables_dir, warehouse).tables.node_timeline)
 
 
-def minute_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
+def minute_spine(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Every minute per workspace from one minute before its first node sample to its last."""
-    return utilization.minute_spine(SourceTables(spark, tables_dir).node_timeline)
+    return utilization.minute_spine(_views(spark, tables_dir, warehouse).tables.node_timeline)
 
 
-def usage_minute_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+def usage_minute_matrix(spark: SparkSession, tables_dir: str,
+                        warehouse: str | None = None) -> DataFrame:
     """Network, CPU, memory and capacity per workspace, instance, node type and minute."""
-    return CostViews(spark, tables_dir).minute_matrix
+    return _views(spark, tables_dir, warehouse).minute_matrix
 
 
-def _busiest_day_matrix(spark: SparkSession, tables_dir: str):
-    v = CostViews(spark, tables_dir)
-    return v.minute_matrix, utilization.busiest_date(v.tables.node_timeline)
+def _day_matrix(spark: SparkSession, tables_dir: str, day: str | None, warehouse: str | None) -> DataFrame:
+    tables = _views(spark, tables_dir, warehouse).tables
+    day = day or utilization.busiest_day(tables.node_timeline)
+    samples = utilization.samples_of_day(tables.node_timeline, day)
+    return utilization.usage_minute_matrix(samples, tables.node_types)
 
 
-def instances_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct instances in each minute of the busiest day."""
-    return utilization.instances_per_minute(*_busiest_day_matrix(spark, tables_dir))
+def instances_per_minute(spark: SparkSession, tables_dir: str, day: str | None = None,
+                         warehouse: str | None = None) -> DataFrame:
+    """Distinct instances in each minute of one day (``yyyy-mm-dd``; by default the busiest)."""
+    return utilization.instances_per_minute(_day_matrix(spark, tables_dir, day, warehouse))
 
 
-def cpu_wait_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mean CPU wait percentage in each minute of the busiest day."""
-    return utilization.cpu_wait_per_minute(*_busiest_day_matrix(spark, tables_dir))
+def cpu_wait_per_minute(spark: SparkSession, tables_dir: str, day: str | None = None,
+                        warehouse: str | None = None) -> DataFrame:
+    """Mean CPU wait percentage in each minute of one day (``yyyy-mm-dd``; by default the busiest)."""
+    return utilization.cpu_wait_per_minute(_day_matrix(spark, tables_dir, day, warehouse))
 
 
-def memory_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Share of installed memory in use in each minute of the busiest day."""
-    return utilization.memory_per_minute(*_busiest_day_matrix(spark, tables_dir))
+def memory_per_minute(spark: SparkSession, tables_dir: str, day: str | None = None,
+                      warehouse: str | None = None) -> DataFrame:
+    """Share of installed memory in use in each minute of one day (``yyyy-mm-dd``; by default the busiest)."""
+    return utilization.memory_per_minute(_day_matrix(spark, tables_dir, day, warehouse))
 
 
-def network_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bytes sent and received in each minute of the busiest day."""
-    return utilization.network_per_minute(*_busiest_day_matrix(spark, tables_dir))
+def network_per_minute(spark: SparkSession, tables_dir: str, day: str | None = None,
+                       warehouse: str | None = None) -> DataFrame:
+    """Bytes sent and received in each minute of one day (``yyyy-mm-dd``; by default the busiest)."""
+    return utilization.network_per_minute(_day_matrix(spark, tables_dir, day, warehouse))
 
 
 # --- saved pages and extraction -----------------------------------------------------
@@ -532,9 +574,10 @@ def row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.row_counts_by_table({name: getattr(t, name) for name in COUNTED_TABLES})
 
 
-def referential_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+def referential_check(spark: SparkSession, tables_dir: str,
+                      warehouse: str | None = None) -> DataFrame:
     """Matched and unmatched counts for the links between usage, prices, runs, jobs, tasks and clusters."""
-    v = CostViews(spark, tables_dir)
+    v = _views(spark, tables_dir, warehouse)
     t = v.tables
     tasks_with_cluster = v.tasks.where(F.col("cluster_id").isNotNull())
     checks = [

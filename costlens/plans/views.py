@@ -13,6 +13,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from costlens import config
 from costlens.functions import rates as rate_fns
 from costlens.functions.documents import conform
 from costlens.operators import apportion, dimensions, extract, pricing, utilization
@@ -45,17 +46,25 @@ class CostViews:
 
     @classmethod
     def from_store(cls, spark: SparkSession, store: TableStore, **rates) -> "CostViews":
-        """Views over a refreshed store: archived tables and the loaded entity tables."""
+        """Views over a refreshed store: archived tables and the loaded entity tables.
+
+        An entity that no saved page has shown yet has no table; its view is empty.
+        """
+        if not store.exists("workspaces"):
+            raise FileNotFoundError(f"{store.root} holds no refreshed tables; run hourly_refresh on it first")
         views = cls(spark, tables=StoreTables(store), **rates)
         loaded = {"runs": (extract.RUNS.table, extract.RUNS.columns),
                   "tasks": ("job_runs_tasks", extract.TASK_COLUMNS),
                   "jobs": (extract.JOBS.table, extract.JOBS.columns),
-                  "pinned_clusters": (extract.CLUSTERS.table, extract.CLUSTERS.columns)}
+                  "pinned_clusters": (extract.CLUSTERS.table, extract.CLUSTERS.columns),
+                  "flows": (extract.DLT_PIPELINES.table, extract.DLT_PIPELINES.columns),
+                  "dashboards": (extract.DASHBOARDS.table, extract.DASHBOARDS.columns)}
         for attr, (table, columns) in loaded.items():
             df = store.read(table)
-            if df is not None:
-                # Pre-set the cached property so the view uses the stored table.
-                views.__dict__[attr] = conform(df, columns)
+            if df is None:
+                df = spark.createDataFrame([], ", ".join(f"`{name}` {kind}" for name, kind in columns.items()))
+            # Pre-set the cached property so the view uses the stored table.
+            views.__dict__[attr] = conform(df, columns)
         return views
 
     # configuration and pricing
@@ -79,6 +88,10 @@ class CostViews:
     def cluster_costs(self) -> DataFrame:
         return pricing.cost_by_cluster(self.usage_cost, self.workspaces, self.clusters_latest)
 
+    @cached_property
+    def tag_costs(self) -> DataFrame:
+        return pricing.cost_by_tag_daily(self.usage_cost, config.OWNER_TAG)
+
     # entities from saved pages
     @cached_property
     def kept_runs(self) -> DataFrame:
@@ -100,6 +113,14 @@ class CostViews:
     def pinned_clusters(self) -> DataFrame:
         return extract.extract_clusters(self.tables.api_pages)
 
+    @cached_property
+    def flows(self) -> DataFrame:
+        return extract.extract_entities(self.tables.api_pages, extract.DLT_PIPELINES)
+
+    @cached_property
+    def dashboards(self) -> DataFrame:
+        return extract.extract_entities(self.tables.api_pages, extract.DASHBOARDS)
+
     # conformed dimensions
     @cached_property
     def runs_enriched(self) -> DataFrame:
@@ -147,7 +168,19 @@ class CostViews:
     def creator_weighted_cost(self) -> DataFrame:
         return apportion.creator_weighted_cost(self.creator_duration, self.cluster_daily_cost)
 
+    @cached_property
+    def creator_daily_share(self) -> DataFrame:
+        return apportion.creator_daily_share(self.creator_weighted_cost)
+
     # utilisation
+    @cached_property
+    def nodes_per_hour(self) -> DataFrame:
+        return utilization.nodes_per_hour(self.tables.node_timeline)
+
+    @cached_property
+    def peak_usage(self) -> DataFrame:
+        return utilization.peak_usage(self.tables.node_timeline)
+
     @cached_property
     def minute_matrix(self) -> DataFrame:
         return utilization.usage_minute_matrix(self.tables.node_timeline, self.tables.node_types)
@@ -162,7 +195,10 @@ class CostViews:
         "v_job_run_weighted_cost": "run_weighted_cost",
         "v_job_creator_weighted_cost": "creator_weighted_cost",
         "v_cost_by_workspace": "workspace_costs", "v_cost_by_cluster": "cluster_costs",
-        "v_usage_minute_matrix": "minute_matrix",
+        "v_usage_minute_matrix": "minute_matrix", "v_nodes_per_hour": "nodes_per_hour",
+        "v_peak_usage": "peak_usage", "v_dlt_pipelines": "flows", "v_dashboards_preview": "dashboards",
+        "v_cost_by_tag_daily_apportionment": "tag_costs",
+        "v_cost_by_job_creator_daily_apportionment": "creator_daily_share",
     }
 
     def register_temp_views(self) -> list[str]:
