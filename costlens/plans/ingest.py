@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costlens.functions.columns import utc_date
 from costlens.functions.documents import conform
 from costlens.operators import extract
 from costlens.operators.extract import EntitySpec
@@ -30,10 +31,11 @@ def load_runs_and_tasks(pages: DataFrame, store: TableStore) -> tuple[DataFrame,
                                      ("workspace_id",), inclusive=True)
     tasks = extract.tasks_from_kept(kept).join(
         batch.select("workspace_id", "run_id"), ["workspace_id", "run_id"], "left_semi")
+    start_day = utc_date(F.timestamp_millis(F.col("start_time")))
     # The runs table holds the cursor, so it is written last: a load that stops
     # in between is done again in full, and keyed tasks are not doubled by that.
-    task_table = load_batch(tasks, store, "job_runs_tasks", ["task_id"])
-    run_table = load_batch(batch, store, extract.RUNS.table, ["id"])
+    task_table = load_batch(tasks, store, "job_runs_tasks", ["task_id"], day=start_day)
+    run_table = load_batch(batch, store, extract.RUNS.table, ["id"], day=start_day)
     return (conform(run_table, extract.RUNS.columns) if run_table is not None else None,
             conform(task_table, extract.TASK_COLUMNS) if task_table is not None else None)
 

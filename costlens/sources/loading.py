@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlens.functions.documents import drop_empty_columns
@@ -131,13 +133,14 @@ def upsert(batch: DataFrame, target: DataFrame, key: Sequence[str], newest: str)
 
 def load_batch(batch: DataFrame, store: TableStore, name: str, key: Sequence[str],
                newest: str = "snapshot_time", mode: str = "merge",
-               drop_empty: bool = False) -> DataFrame | None:
+               drop_empty: bool = False, day: Column | None = None) -> DataFrame | None:
     """Keyed load of one extracted batch; returns the table after the load.
 
     ``mode='merge'`` inserts new keys and replaces existing ones by their
     newer snapshot; ``mode='insert'`` only inserts keys not yet present. The
     merged table is written as a new version, so the previous one stays
-    readable while it is computed.
+    readable while it is computed. With ``day``, the date of
+    a row, the table is kept in parts by day and only those of the batch are rewritten.
     """
     # The batch is materialised once (in the shared checkpoint folder), so
     # the emptiness check, the merge and the write do not recompute it.
@@ -146,12 +149,45 @@ def load_batch(batch: DataFrame, store: TableStore, name: str, key: Sequence[str
         return store.read(name)
     rows = distinct_rows(drop_empty_columns(batch) if drop_empty else batch)
     current = store.read(name)
-    if current is None:
+    if current is not None and mode == "insert":
+        rows = merge_insert_only(rows, current, key)
+        if rows.isEmpty():
+            return current
+    if day is not None:
+        _load_days(rows, current, store, name, key, newest, day)
+    elif current is None:
         store.replace(name, rows)
     elif mode == "insert":
-        fresh = merge_insert_only(rows, current, key)
-        if not fresh.isEmpty():
-            store.append(name, fresh)
+        store.append(name, rows)
     else:
         store.replace(name, upsert(rows, current, key, newest))
     return store.read(name)
+
+
+def _load_days(rows: DataFrame, current: DataFrame | None, store: TableStore, name: str,
+               key: Sequence[str], newest: str, day: Column) -> None:
+    """Merge rows into the days they belong to, leaving the files of all other days alone.
+
+    ``load_day`` is the day of a key's first copy. Later copies stay there even
+    if their own time has moved, so a key is never in two days.
+    """
+    def dated(df: DataFrame) -> DataFrame:
+        return df.withColumn("load_day", F.coalesce(day.cast("string"), F.lit("none")))
+
+    rows = dated(upsert(rows, rows.limit(0), key, newest))
+    if current is None:
+        store.replace(name, rows, "load_day")
+        return
+    if "load_day" not in current.columns:
+        # A table that was loaded without days is put in order once.
+        store.replace(name, upsert(rows, dated(current), key, newest).drop("load_day").transform(dated), "load_day")
+        return
+    known = current.select(*[F.col(k).alias(f"_{k}") for k in key], F.col("load_day").alias("_first_day"))
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key])
+    # Only the keys of the batch leave the scan of the table.
+    known = known.join(rows.select(*key), same, "left_semi")
+    rows = cut_lineage(rows.join(known, same, "left").withColumn(
+        "load_day", F.coalesce("_first_day", "load_day")).drop("_first_day", *[f"_{k}" for k in key]))
+    days = [row[0] for row in rows.select("load_day").distinct().collect()]
+    touched = store.read(name, days)
+    store.append(name, rows if touched is None else upsert(rows, touched, key, newest), "load_day")

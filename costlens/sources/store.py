@@ -6,14 +6,17 @@ table here is a folder of numbered versions ``v00000001``, ``v00000002``, ...;
 a version counts once its ``_SUCCESS`` marker is written. Replacing a table
 writes the next version; an append gets a folder of its own beside the version
 it extends (``v00000001.0001``) and counts as a whole or not at all. Readers
-always see the newest committed version with its committed appends. Old versions are never deleted by
-this code: retention is left to the operator of the storage. One writer per
-table is assumed.
+always see the newest committed version with its committed appends. A table may
+be written in parts (``part=2024-03-05``, say): an append then replaces the parts
+it holds, and readers take each part from the newest folder that has it. Old
+versions are never deleted by this code: retention is left to the operator of
+the storage. One writer per table is assumed.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,39 +66,59 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 
-    def read(self, name: str) -> DataFrame | None:
-        """The newest version, columns merged across appended files."""
+    def _data_dirs(self, name: str) -> dict[str, str]:
+        """The folders that make up a table: one per part, or per version and append without parts."""
         path = self.current_path(name)
         if path is None:
-            return None
+            return {}
         version = self.versions(name)[-1]
-        appended = [f"{path}.{number:04d}" for (of, number), committed in self._folders(name, _APPEND)
-                    if of == version and committed]
-        return self.spark.read.option("mergeSchema", "true").parquet(path, *appended)
+        newest = {}
+        for folder in [path, *(f"{path}.{number:04d}" for (of, number), committed in self._folders(name, _APPEND)
+                               if of == version and committed)]:
+            names = [status.getPath().getName() for status in self._fs.listStatus(self._Path(folder))]
+            parts = [n.removeprefix("part=") for n in names if n.startswith("part=")]
+            newest |= {part: f"{folder}/part={part}" for part in parts} or {folder: folder}
+        return newest
+
+    def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame | None:
+        """The newest version, or only some parts of it, columns merged across files.
+
+        None if there is no such table, or none of the parts.
+        """
+        folders = [folder for part, folder in self._data_dirs(name).items() if parts is None or part in parts]
+        return self.spark.read.option("mergeSchema", "true").parquet(*folders) if folders else None
+
+    def _write(self, df: DataFrame, path: str, part: str | None) -> str:
+        if part is None:
+            df.write.mode("errorifexists").parquet(path)
+        else:
+            # Rebalancing gives each part few files, and a large part several.
+            df.withColumn("part", df[part]).hint("rebalance", "part").write.partitionBy("part").mode(
+                "errorifexists").parquet(path)
+        return path
 
-    def replace(self, name: str, df: DataFrame) -> str:
+    def replace(self, name: str, df: DataFrame, part: str | None = None) -> str:
         """Write ``df`` as the table's next version; the previous one stays readable.
 
         The new version is numbered after every existing folder, so a folder
         left by a failed write (no ``_SUCCESS``) is never reused or read.
+        ``part`` names a column of plain strings to write the table in parts by.
         """
         existing = self._version_dirs(name)
         path = f"{self.table_dir(name)}/v{(existing[-1][0] + 1 if existing else 1):08d}"
-        df.write.mode("errorifexists").parquet(path)
-        return path
+        return self._write(df, path, part)
 
-    def append(self, name: str, df: DataFrame) -> str:
+    def append(self, name: str, df: DataFrame, part: str | None = None) -> str:
         """Add ``df``'s rows to the current version (creating the table when missing).
 
         The rows go to a new folder, so those of a write that stopped halfway
         are never read. New columns are allowed: files keep their own schema
-        and readers merge them, so older rows read NULL in a new column.
+        and readers merge them, so older rows read NULL in a new column. With
+        ``part`` the rows replace the parts they belong to.
         """
         path = self.current_path(name)
         if path is None:
-            return self.replace(name, df)
+            return self.replace(name, df, part)
         version = self.versions(name)[-1]
         numbers = [number for (of, number), _ in self._folders(name, _APPEND) if of == version]
-        path = f"{path}.{max(numbers, default=0) + 1:04d}"
-        df.write.mode("errorifexists").parquet(path)
-        return path
+        return self._write(df, f"{path}.{max(numbers, default=0) + 1:04d}", part)

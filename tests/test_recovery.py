@@ -19,11 +19,11 @@ def test_a_load_that_stops_between_its_tables_is_completed_by_the_next(spark, da
     expected = [table.count() for table in ingest.load_runs_and_tasks(pages, whole)]
     written = []
 
-    def stops_after_one(batch, store, name, key):
+    def stops_after_one(batch, store, name, key, **options):
         if written:
             raise RuntimeError("stopped")
         written.append(name)
-        return load_batch(batch, store, name, key)
+        return load_batch(batch, store, name, key, **options)
 
     load_batch = ingest.load_batch
     monkeypatch.setattr(ingest, "load_batch", stops_after_one)
