@@ -10,6 +10,8 @@ there instead of the source tables and saved pages.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ from costlens.sources import loading
 from costlens.sources.pages import read_pages as read_page_records
 from costlens.sources.pages import workspace_id_from_url as url_workspace
 from costlens.sources.store import TableStore
-from costlens.sources.tables import SourceTables
+from costlens.sources.tables import SourceTables, read_table
 
 # Default reporting period and filters of the dashboards.
 PERIOD_START = "2024-02-01"
@@ -616,17 +618,22 @@ def update_column_usage(store: TableStore, history: DataFrame, catalog: DataFram
 
 # --- the scheduled refresh -----------------------------------------------------------------
 
-def hourly_refresh(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+def hourly_refresh(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
+                   more_archives: Mapping[str, str] | None = None) -> DataFrame:
     """Archive telemetry, extract entities, update column usage, rebuild the views.
 
+    ``more_archives`` maps further source tables to archive to their cursor
+    columns, beside ``INCREMENTAL_TABLES``.
+
     Returns one row per stored table with its row count after the refresh.
     The cost and reliability views are rebuilt over the stored tables and
     registered as ``v_*`` temp views.
     """
     t = SourceTables(spark, tables_dir)
     store = _store(spark, warehouse)
-    for name, cursor in INCREMENTAL_TABLES.items():
-        loading.archive_incremental(getattr(t, name), store, name, cursor)
+    archives = {**INCREMENTAL_TABLES, **(more_archives or {})}
+    for name, cursor in archives.items():
+        loading.archive_incremental(read_table(spark, tables_dir, name), store, name, cursor)
     loading.replace_snapshots({name: getattr(t, name) for name in SNAPSHOT_TABLES}, store)
     for name in ("workspaces", "column_catalog"):
         loading.snapshot_replace(getattr(t, name), store, name)
@@ -638,7 +645,7 @@ def hourly_refresh(spark: SparkSession, tables_dir: str, warehouse: str | None =
     update_column_usage(store, t.query_history, t.column_catalog)
     views = CostViews.from_store(spark, store)
     views.register_temp_views()
-    tables = sorted({*INCREMENTAL_TABLES, *SNAPSHOT_TABLES, "workspaces", "column_catalog",
+    tables = sorted({*archives, *SNAPSHOT_TABLES, "workspaces", "column_catalog",
                      extract.RUNS.table, "job_runs_tasks", extract.JOBS.table,
                      extract.CLUSTERS.table, extract.WORKSPACE_OBJECTS.table, "sql_columns",
                      *(s.table for s in extract.INVENTORY_SPECS.values())})

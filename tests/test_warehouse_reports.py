@@ -13,7 +13,8 @@ from tests.compare import compare_rows
 @pytest.fixture(scope="module")
 def warehouse(spark, data_dir):
     folder = new_work_dir(spark, "test-warehouse")
-    jobs.hourly_refresh(spark, f"{data_dir}/sf0.001", folder)
+    counts = jobs.hourly_refresh(spark, f"{data_dir}/sf0.001", folder, {"query_history": "start_time"})
+    assert "query_history" in {row.table_name for row in counts.collect()}
     return folder
 
 
