@@ -2,10 +2,13 @@
 
 Very common words ("anchors") mark the spots of a text that carry prose. Each
 anchor and the chain of content words that follows it form one signature;
-menus and lists, which have few anchors, hardly count. Two texts are as alike
-as their signature sets (Jaccard).
+menus and lists, which have few anchors, count less. Where the chains of the
+anchors leave words out, as in tables, code and other languages, the stretch
+between two anchors is cut at words chosen by their hash, and each piece is a
+signature. So every word of a text counts, and an edit changes only the
+signatures next to it. Two texts are as alike as their signature sets (Jaccard).
 
-Signatures are cut out of the text by one pattern, so a text costs two passes
+Signatures are cut out of the text by patterns, so a text costs a few passes
 of built-in string functions whatever its length.
 """
 
@@ -14,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costlens.llm.text import spaced, whole_text
+from costlens.llm.text import spaced, whole_text, words
 
 # The most frequent function words of English, French, German and Spanish.
 ANCHORS = ["the", "of", "and", "to", "in", "is", "a", "de", "la", "le", "les", "et", "un",
@@ -24,23 +27,39 @@ CHAIN = 2
 RUN = 20
 # Sets whose lengths alone rule out this likeness are not compared.
 LEAST = 0.05
+# One word in so many, chosen by its hash, starts a new piece of a stretch without anchors.
+PIECE = 8
+# Signs around a word, such as quotes and full stops.
+_SIGNS = r"[^\p{L}\p{M}\p{N} ]*+"
 
 
 def signatures(text: str, anchors: list[str] | None = None, chain: int = CHAIN) -> Column:
     """The sorted set of hashed signatures of a text (array of bigint).
 
-    The start of the text is an anchor too and its end fills a cut chain, so
-    every text has a signature, also one without any anchor. Null, empty and
-    blank texts have the same single signature.
+    Anchors count with signs around them too. The start of the text is an
+    anchor and its end fills a cut chain, so every text has a signature. Null,
+    empty and blank texts have the same single signature.
     """
     anchor = "(?:" + "|".join(anchors or ANCHORS) + ")"
     content = rf"(?:{anchor} +){{0,{RUN}}}+[^ ]++"
+    bare = F.regexp_replace(F.concat(F.lit(" "), spaced(F.lower(whole_text(text))), F.lit(" ")),
+                            rf" {_SIGNS}({anchor}){_SIGNS}(?= )", " $1")
     found = F.regexp_extract_all(
-        F.concat(F.lit("  ^ "), spaced(F.lower(whole_text(text))), F.lit(" $" * chain)),
+        F.concat(F.lit("  ^ "), bare, F.lit(" $" * chain)),
         F.lit(rf" (?=((?:{anchor}|\^)(?: +{content}){{{chain}}}))"), F.lit(1))
     # Between the first anchor of a signature and its content words stand only anchors and spaces.
     plain = F.regexp_replace(F.array_join(found, "\n"), rf" +(?:{anchor} +){{0,{RUN}}}", " ")
-    return F.sort_array(F.array_distinct(F.transform(F.split(plain, "\n"), lambda s: F.xxhash64(s))))
+    found = F.concat(F.split(plain, "\n"), _pieces(bare, anchor, chain))
+    return F.sort_array(F.array_distinct(F.transform(found, lambda s: F.xxhash64(s))))
+
+
+def _pieces(bare: Column, anchor: str, chain: int) -> Column:
+    """The pieces of all stretches without anchors that are longer than a chain."""
+    stretches = F.regexp_extract_all(
+        bare, F.lit(rf"(?<! )(?: ++(?!{anchor} )[^ ]++){{{chain + 1},}}+"), F.lit(0))
+    marked = F.transform(words(F.array_join(stretches, " \n")), lambda word: F.when(
+        F.pmod(F.xxhash64(word), F.lit(PIECE)) == 0, F.concat(F.lit("\n"), word)).otherwise(word))
+    return F.array_remove(F.split(F.array_join(marked, " "), " ?\n ?"), "")
 
 
 def fingerprint(signature_set: str) -> Column:

@@ -95,6 +95,28 @@ def test_near_duplicates_equal_all_pairs(spark, odd):
     rows = near_duplicates.near_duplicates(docs).collect()
     group = {row.doc_id: row.doc_id for row in rows}
     codes = {row.doc_id: row.fingerprint & (1 << 64) - 1 for row in rows}
+@pytest.mark.parametrize("start, end, other", [
+    ("price!! list%% of%%% the", "der!! rote Hund, to%%% market; \"und\" weiter", "der!! rote Hund, to%%% market; \"und\" immer"),
+    ("x1 = y1 + 7 " * 9, "x2 = y2 + 8", "x2 = y2 - 8"), ("yksi kaksi kolme", "viisi", "kuusi"),
+    ("the house and the garden of a friend", "| 17 | 18 | 19 | 20 |", "| 17 | 18 | 19 | 21 |")])
+def test_every_part_of_a_text_counts_in_its_signatures(spark, start, end, other):
+    rows = spotsigs.sign(_documents(spark, [(1, f"{start} {end}", "en", "a"), (2, f"{start} {other}", "en", "a")]))
+    assert rows.select(spotsigs.fingerprint("signatures")).distinct().count() == 2
+
+
+def test_anchors_count_with_signs_around_them(spark):
+    texts = ["see the red house", "see (the) red house", "see \"the!! red house"]
+    rows = spotsigs.sign(_documents(spark, [(i, text, "en", "a") for i, text in enumerate(texts)]))
+    assert rows.select("signatures").distinct().count() == 1
+
+
+def test_an_edit_changes_few_signatures_of_a_text_without_anchors(spark):
+    text = _text(5, 2000)
+    a, b = (row.signatures for row in spotsigs.sign(_documents(
+        spark, [(1, text, "en", "a"), (2, f"new {text[:6000]} new {text[6000:]}", "en", "a")])).collect())
+    assert len(a) > 100 and len({*a} & {*b}) > 0.9 * len(a)
+
+
     changed = True
     while changed:
         changed = False
