@@ -120,15 +120,23 @@ def scan(docs: DataFrame, forest: list[trees.Tree], doc_id: str = "doc_id", text
          path: str = "source") -> DataFrame:
     """One row per credential in a text: ``doc_id``, ``start`` (from 1), ``length``, ``score``.
 
-    A credential that stands in a text several times gets one row, for its
-    first place. Texts without any, null and empty texts get no row. Repeated
-    rows repeat their findings.
+    A credential that stands in a text several times gets a row for each place,
+    judged by what stands before it there. Texts without any, null and empty
+    texts get no row. Repeated rows repeat their findings.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), whole_text(text).alias("text"), F.col(path).alias("path"))
-    secret = F.array_distinct(F.filter("findings", lambda x: x.score > 0.5))
-    rows = _judged(rows, forest).select("doc_id", "text", F.explode(secret).alias("x"))
-    return rows.select("doc_id", F.expr("locate(x.found, text)").alias("start"),
-                       F.length("x.found").alias("length"), "x.score")
+    # A finding starts where the pieces and findings before it end; only secrets are collected.
+    secrets = F.expr("""aggregate(
+        zip_with(between, findings, (piece, x) -> struct(
+            length(piece) as gap, coalesce(length(x.found), 0) as length, x.score as score)),
+        struct(1 as at, cast(array() as array<struct<start: int, length: int, score: double>>) as secrets),
+        (done, x) -> struct(
+            done.at + x.gap + x.length as at,
+            if(x.score > 0.5, array_append(done.secrets, struct(done.at + x.gap as start, x.length as length,
+                                                                x.score as score)), done.secrets) as secrets),
+        done -> done.secrets)""")
+    rows = _judged(rows, forest).filter(F.exists("findings", lambda x: x.score > 0.5))
+    return rows.select("doc_id", F.explode(secrets).alias("x")).select("doc_id", "x.*")
 
 
 def redact(docs: DataFrame, forest: list[trees.Tree], text: str = "text", path: str = "source") -> DataFrame:

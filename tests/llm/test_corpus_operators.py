@@ -169,6 +169,14 @@ def test_forest_on_findings_it_has_not_seen(spark):
     held = rows.filter("n % 5 = 0").select(F.col("n").alias("doc_id"), F.concat("before", "found").alias("text"),
                                            F.col("path").alias("source"), "is_secret")
     called = {row.doc_id for row in credentials.scan(held, forest).collect()}
+def test_a_credential_is_found_at_each_of_its_places(spark, forest):
+    value = "token = \"9f3a77c21be04d5a1c86e0b2d4f7a9135c7e2b60"
+    text = f"é😀 {value}\" and then {value}\" again, {value}\""
+    found = credentials.scan(_documents(spark, [(1, text, "en", "src")]), forest).collect()
+    assert sorted((row.start, row.length) for row in found) == [
+        (match.start() + 1, len(value)) for match in re.finditer(re.escape(value), text)]
+
+
     right = [(row.doc_id in called) == row.is_secret for row in held.collect()]
     assert np.mean(right) > 0.9
 
