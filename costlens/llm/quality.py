@@ -112,7 +112,8 @@ def repeated_lines(docs: DataFrame, text: str = "text", host: str = "source",
     texts = docs.select(F.col(host).alias("host"), _text_key(text, host).alias("text_key"), line.alias("lines"))
     lines = texts.select("host", "text_key", F.posexplode("lines").alias("at", "x")).select(
         "host", "text_key", "at", "x.*")
-    sizes = docs.groupBy(F.col(host).alias("host")).agg(F.count(F.lit(1)).alias("host_documents"))
+    sizes = docs.select(F.col(host).alias("host"), _text_key(text, host).alias("text_key")).groupBy("host").agg(
+        F.countDistinct("text_key").alias("host_documents"))
     counts = lines.groupBy("host", "line").agg(F.countDistinct("text_key").alias("documents"))
     common = counts.filter(F.col("documents") > max_documents).alias("c").join(
         sizes.alias("s"), F.col("c.host").eqNullSafe(F.col("s.host"))).filter(

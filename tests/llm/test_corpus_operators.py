@@ -75,6 +75,13 @@ def test_exact_copies_do_not_make_their_lines_furniture(spark):
     assert quality.clean(docs).count() == 50
 
 
+def test_copies_of_other_texts_do_not_hide_furniture(spark):
+    footer = "All offers end on Sunday at the latest, see the terms of our house for more."
+    rows = [(i, f"{_text(i)}\n{footer}", "en", "shop") for i in range(30)]
+    docs = _documents(spark, rows + [(i, _text(99), "en", "shop") for i in range(100, 2100)])
+    assert quality.clean(docs).filter(F.col("text").contains(footer)).count() == 0
+
+
 def test_spot_signatures(spark):
     rows = spotsigs.sign(_documents(spark, [
         (1, "The quick brown fox and the lazy dog", "en", "a"), (2, "the quick  brown fox\nand the lazy dog", "en", "a"),
