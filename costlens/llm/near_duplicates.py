@@ -14,7 +14,7 @@ candidates only links that connect it are returned, not all pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 from math import comb
 
@@ -208,8 +208,8 @@ def links(codes: DataFrame, distance: int = DISTANCE) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE,
-                    doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row per document: ``doc_id``, ``fingerprint`` (bigint) and ``component_id``.
+                    doc_id: str = "doc_id", text: str = "text", keep: Sequence[Column] = ()) -> DataFrame:
+    """One row per document: ``doc_id``, ``fingerprint`` (bigint), ``component_id`` and what ``keep`` adds.
 
     ``component_id`` is the smallest ``doc_id`` (bigint) reached over links, the
     document's own included. Texts without words share fingerprint 0 and are
@@ -217,12 +217,12 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DIS
     if the group has no other id, and then ``component_id`` is null.
     """
     rows = cut_lineage(docs.select(F.col(doc_id).cast("bigint").alias("doc_id"),
-                                   fingerprints(text, shingle).alias("fingerprint")))
+                                   fingerprints(text, shingle).alias("fingerprint"), *keep))
     codes = cut_lineage(rows.groupBy(F.col("fingerprint").alias("code")).agg(F.min("doc_id").alias("node")))
     groups = components(links(codes.filter("node is not null"), distance))
     named = codes.join(groups, "node", "left").select(
         F.col("code").alias("fingerprint"), F.coalesce("component", "node").alias("component_id"))
-    return rows.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return rows.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id", *rows.columns[2:])
 
 
 def keep_one(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE,

@@ -79,19 +79,20 @@ def best_fit(lengths: np.ndarray, sources: np.ndarray, clusters: np.ndarray, cap
 
 
 def pack(docs: DataFrame, capacity: int = CAPACITY, doc_id: str = "doc_id", text: str = "text",
-         source: str = "source", cluster: str | None = None) -> DataFrame:
+         source: str = "source", cluster: str | None = None, n_words: str | None = None) -> DataFrame:
     """One row per piece of a document: ``sequence``, ``doc_id``, ``start``, ``length`` (in words).
 
     Documents longer than ``capacity`` words are cut into pieces; together the
     pieces of a document cover it exactly. A document without words is one
     piece of length 0. ``cluster`` names a column of duplicate clusters; without
-    it equal texts form a cluster. Null sources are one source. Repeated rows
-    are packed as often as they occur.
+    it equal texts form a cluster. ``n_words`` names a column of word counts; with
+    both, no text is needed. Null sources are one source. Repeated rows are packed
+    as often as they occur.
     """
     words = docs.select(
         F.col(doc_id).alias("doc_id"), F.coalesce(F.col(source).cast("string"), F.lit("")).alias("source"),
         (F.xxhash64(whole_text(text)) if cluster is None else F.xxhash64(cluster)).alias("cluster"),
-        word_count(text).alias("words"))
+        (word_count(text) if n_words is None else F.col(n_words)).alias("words"))
     number = F.explode(F.sequence(F.lit(0), F.floor((F.greatest("words", F.lit(1)) - 1) / capacity).cast("int")))
     pieces = cut_lineage(words.withColumn("number", number).select(
         "doc_id", F.xxhash64("source").alias("source"), "cluster", (F.col("number") * F.lit(capacity).cast("bigint")).alias("start"),

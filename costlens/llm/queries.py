@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from costlens.llm import (credentials, html_text, language, mixing, near_duplicates, packing, quality, sharding,
                           token_shards)
+from costlens.llm.text import word_count
 from costlens.session import new_work_dir
 from costlens.sources.tables import read_table
 
@@ -61,8 +62,12 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's place in training sequences of fixed length."""
-    return packing.pack(read_table(spark, tables_dir, "documents"))
+    """Every document's place in training sequences of fixed length, near duplicates in different ones."""
+    documents = near_duplicates.near_duplicates(
+        read_table(spark, tables_dir, "documents"), keep=[F.col("source"), word_count("text").alias("n_words")])
+    # A group in which no document has an id goes by its fingerprint.
+    documents = documents.withColumn("cluster", F.coalesce("component_id", "fingerprint"))
+    return packing.pack(documents, cluster="cluster", n_words="n_words")
 
 
 def tokenized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from costlens.llm import (credentials, html_text, language, mixing, near_duplicates, packing, quality, sharding,
-                          spotsigs, token_shards)
+from costlens.llm import (credentials, html_text, language, mixing, near_duplicates, packing, quality, queries,
+                          sharding, spotsigs, token_shards)
 from costlens.session import new_work_dir
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, words string, epoch string"
@@ -95,13 +95,6 @@ def test_spot_signatures(spark):
     assert tuple(pair) == (1.0, 0.0)
 
 
-def test_near_duplicates_equal_all_pairs(spark, odd):
-    words = _text(0, 80).split()
-    edited = [(100 + i, " ".join(words[:i] + ["edited"] + words[i + 1:]), "en", "a") for i in range(80)]
-    docs = odd.union(_documents(spark, edited))
-    rows = near_duplicates.near_duplicates(docs).collect()
-    group = {row.doc_id: row.doc_id for row in rows}
-    codes = {row.doc_id: row.fingerprint & (1 << 64) - 1 for row in rows}
 @pytest.mark.parametrize("start, end, other", [
     ("price!! list%% of%%% the", "der!! rote Hund, to%%% market; \"und\" weiter", "der!! rote Hund, to%%% market; \"und\" immer"),
     ("x1 = y1 + 7 " * 9, "x2 = y2 + 8", "x2 = y2 - 8"), ("yksi kaksi kolme", "viisi", "kuusi"),
@@ -124,6 +117,13 @@ def test_an_edit_changes_few_signatures_of_a_text_without_anchors(spark):
     assert len(a) > 100 and len({*a} & {*b}) > 0.9 * len(a)
 
 
+def test_near_duplicates_equal_all_pairs(spark, odd):
+    words = _text(0, 80).split()
+    edited = [(100 + i, " ".join(words[:i] + ["edited"] + words[i + 1:]), "en", "a") for i in range(80)]
+    docs = odd.union(_documents(spark, edited))
+    rows = near_duplicates.near_duplicates(docs).collect()
+    group = {row.doc_id: row.doc_id for row in rows}
+    codes = {row.doc_id: row.fingerprint & (1 << 64) - 1 for row in rows}
     changed = True
     while changed:
         changed = False
@@ -169,13 +169,6 @@ def test_credentials_are_found_and_removed(spark, forest, odd):
     assert redacted.columns == docs.columns and redacted.count() == docs.count()
 
 
-def test_forest_on_findings_it_has_not_seen(spark):
-    rows = credentials.starter_findings(spark, 6000).withColumn("n", F.monotonically_increasing_id())
-    forest = credentials.train(rows.filter("n % 5 <> 0"))
-    # The finding stands in a text of its own, after the words that come before it.
-    held = rows.filter("n % 5 = 0").select(F.col("n").alias("doc_id"), F.concat("before", "found").alias("text"),
-                                           F.col("path").alias("source"), "is_secret")
-    called = {row.doc_id for row in credentials.scan(held, forest).collect()}
 def test_a_credential_is_found_at_each_of_its_places(spark, forest):
     value = "token = \"9f3a77c21be04d5a1c86e0b2d4f7a9135c7e2b60"
     text = f"é😀 {value}\" and then {value}\" again, {value}\""
@@ -184,6 +177,13 @@ def test_a_credential_is_found_at_each_of_its_places(spark, forest):
         (match.start() + 1, len(value)) for match in re.finditer(re.escape(value), text)]
 
 
+def test_forest_on_findings_it_has_not_seen(spark):
+    rows = credentials.starter_findings(spark, 6000).withColumn("n", F.monotonically_increasing_id())
+    forest = credentials.train(rows.filter("n % 5 <> 0"))
+    # The finding stands in a text of its own, after the words that come before it.
+    held = rows.filter("n % 5 = 0").select(F.col("n").alias("doc_id"), F.concat("before", "found").alias("text"),
+                                           F.col("path").alias("source"), "is_secret")
+    called = {row.doc_id for row in credentials.scan(held, forest).collect()}
     right = [(row.doc_id in called) == row.is_secret for row in held.collect()]
     assert np.mean(right) > 0.9
 
@@ -229,6 +229,20 @@ def test_packing_covers_documents_and_avoids_conflicts(spark, odd):
     assert not texts.duplicated(["sequence", "text"]).any()
 
 
+def test_near_duplicates_are_packed_into_different_sequences(spark):
+    words = _text(0, 400).split()
+    texts = [" ".join(words[:i] + ["edited"] + words[i + 1:]) for i in range(0, 400, 40)]
+    folder = new_work_dir(spark, "test-packing")
+    docs = _documents(spark, [(i, text, "en", f"s{i}") for i, text in enumerate(texts)] + [
+        (7, _text(1), "en", "x"), (7, _text(2), "en", "y"), (None, _text(3), "en", "z"), (None, _text(4), "en", "v")])
+    docs.write.parquet(f"{folder}/documents.parquet")
+    groups = {row.doc_id: row.component_id for row in near_duplicates.near_duplicates(docs.filter("n_chars > 1000")).collect()}
+    rows = queries.packed_sequences(spark, folder).toPandas()
+    assert len(rows) == docs.count() and rows["length"].sum() == 10 * 400 + 4 * 60
+    near = rows[rows["length"] == 400].assign(group=lambda r: r.doc_id.map(groups))
+    assert near.duplicated("group").any() and not near.duplicated(["sequence", "group"]).any()
+
+
 def test_best_fit_takes_the_tightest_compatible_sequence():
     lengths, sources = np.array([7, 6, 3, 3]), np.array([1, 2, 1, 3])
     packed = packing.best_fit(lengths, sources, np.arange(4), 10)
