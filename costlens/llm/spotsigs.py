@@ -25,8 +25,6 @@ ANCHORS = ["the", "of", "and", "to", "in", "is", "a", "de", "la", "le", "les", "
 CHAIN = 2
 # Anchors in a row that a chain steps over; in a longer run the next one counts as content.
 RUN = 20
-# Sets whose lengths alone rule out this likeness are not compared.
-LEAST = 0.05
 # One word in so many, chosen by its hash, starts a new piece of a stretch without anchors.
 PIECE = 8
 # Signs around a word, such as quotes and full stops.
@@ -68,11 +66,10 @@ def fingerprint(signature_set: str) -> Column:
     return F.lower(F.concat(*[F.lpad(F.hex(half), 16, "0") for half in halves]))
 
 
-def likeness(left: str, right: str, least: float = LEAST) -> Column:
-    """Jaccard similarity of two signature sets; 0 where their lengths rule out ``least``."""
-    a, b = F.size(left), F.size(right)
+def likeness(left: str, right: str) -> Column:
+    """Jaccard similarity of two signature sets."""
     common = F.size(F.array_intersect(left, right))
-    return F.when(F.least(a, b) >= least * F.greatest(a, b), common / (a + b - common)).otherwise(F.lit(0.0))
+    return common / (F.size(left) + F.size(right) - common)
 
 
 def sign(docs: DataFrame, text: str = "text", signature_set: str = "signatures") -> DataFrame:

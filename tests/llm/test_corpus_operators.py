@@ -95,6 +95,11 @@ def test_spot_signatures(spark):
     assert tuple(pair) == (1.0, 0.0)
 
 
+def test_likeness_of_sets_of_very_different_lengths(spark):
+    sets = spark.createDataFrame([([1], list(range(40)))], "a array<bigint>, b array<bigint>")
+    assert sets.select(spotsigs.likeness("a", "b")).first()[0] == 1 / 40
+
+
 @pytest.mark.parametrize("start, end, other", [
     ("price!! list%% of%%% the", "der!! rote Hund, to%%% market; \"und\" weiter", "der!! rote Hund, to%%% market; \"und\" immer"),
     ("x1 = y1 + 7 " * 9, "x2 = y2 + 8", "x2 = y2 - 8"), ("yksi kaksi kolme", "viisi", "kuusi"),
