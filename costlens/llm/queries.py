@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlens.llm import (credentials, html_text, language, mixing, near_duplicates, packing, quality, sharding,
-                          token_shards)
+from costlens.llm import (credentials, html_text, language, mixing, near_duplicates, packing, phrase_index, quality,
+                          sharding, token_shards)
 from costlens.llm.text import word_count
 from costlens.session import new_work_dir
 from costlens.sources.tables import read_table
@@ -89,3 +89,12 @@ def training_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents")
     mixture = mixing.mix(documents, mix_levels(), MIX_WEIGHTS, MIX_BUDGET)
     return mixture.select("doc_id", "lang", "source", "epoch")
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document stand in a benchmark, and in which of its items."""
+    documents, benchmark = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    found = phrase_index.contamination(documents, benchmark)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
