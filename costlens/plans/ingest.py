@@ -14,10 +14,24 @@ from costlens.functions.columns import utc_date
 from costlens.functions.documents import conform
 from costlens.operators import extract
 from costlens.operators.extract import EntitySpec
-from costlens.sources.loading import incremental_by_partition, load_batch, snapshot_replace
+from costlens.sources.loading import incremental_by_partition, load_batch, newest_copies, snapshot_replace
 from costlens.sources.store import TableStore
 
 
+# Tables that keep every loaded copy of a row: their key, and what tells the newest copy.
+KEYED_TABLES = {
+    extract.RUNS.table: {"key": ["id"], "newest": "snapshot_time"},
+    "job_runs_tasks": {"key": ["task_id"], "newest": "snapshot_time"},
+    extract.WORKSPACE_OBJECTS.table: {"key": ["object_id"], "newest": "modified_at"},
+}
+
+
+def read_loaded(store: TableStore, name: str) -> DataFrame | None:
+    """A stored table with one row per key, if it has one."""
+    table = store.read(name)
+    return newest_copies(table, **KEYED_TABLES[name]) if table is not None and name in KEYED_TABLES else table
+
+
 def load_runs_and_tasks(pages: DataFrame, store: TableStore) -> tuple[DataFrame, DataFrame]:
     """Load new runs and their tasks; returns the ``job_runs`` and ``job_runs_tasks`` tables.
 
@@ -27,15 +41,16 @@ def load_runs_and_tasks(pages: DataFrame, store: TableStore) -> tuple[DataFrame,
     """
     kept = extract.kept_runs(pages)
     runs = extract.runs_from_kept(kept)
-    batch = incremental_by_partition(runs, store.read(extract.RUNS.table), "start_time",
-                                     ("workspace_id",), inclusive=True)
-    tasks = extract.tasks_from_kept(kept).join(
-        batch.select("workspace_id", "run_id"), ["workspace_id", "run_id"], "left_semi")
-    start_day = utc_date(F.timestamp_millis(F.col("start_time")))
+    stored = store.read(extract.RUNS.table)
+    batch = incremental_by_partition(runs, stored, "start_time", ("workspace_id",), inclusive=True)
+    tasks = extract.tasks_from_kept(kept)
+    if stored is not None:
+        tasks = tasks.join(batch.select("workspace_id", "run_id"), ["workspace_id", "run_id"], "left_semi")
+    month = utc_date(F.timestamp_millis(F.col("start_time")))
     # The runs table holds the cursor, so it is written last: a load that stops
     # in between is done again in full, and keyed tasks are not doubled by that.
-    task_table = load_batch(tasks, store, "job_runs_tasks", ["task_id"], day=start_day)
-    run_table = load_batch(batch, store, extract.RUNS.table, ["id"], day=start_day)
+    task_table = load_batch(tasks, store, "job_runs_tasks", **KEYED_TABLES["job_runs_tasks"], month=month)
+    run_table = load_batch(batch, store, extract.RUNS.table, **KEYED_TABLES[extract.RUNS.table], month=month)
     return (conform(run_table, extract.RUNS.columns) if run_table is not None else None,
             conform(task_table, extract.TASK_COLUMNS) if task_table is not None else None)
 
@@ -53,6 +68,5 @@ def load_workspace_objects(pages: DataFrame, store: TableStore) -> DataFrame | N
     objects = extract.extract_workspace_objects(pages)
     batch = incremental_by_partition(objects, store.read(spec.table), "modified_at",
                                      ("workspace_id",), inclusive=False)
-    table = load_batch(batch.where(F.col("object_id").isNotNull()), store, spec.table,
-                       ["object_id"], newest="modified_at")
+    table = load_batch(batch.where(F.col("object_id").isNotNull()), store, spec.table, **KEYED_TABLES[spec.table])
     return conform(table, spec.columns) if table is not None else None

@@ -649,7 +649,7 @@ def hourly_refresh(spark: SparkSession, tables_dir: str, warehouse: str | None =
                      extract.RUNS.table, "job_runs_tasks", extract.JOBS.table,
                      extract.CLUSTERS.table, extract.WORKSPACE_OBJECTS.table, "sql_columns",
                      *(s.table for s in extract.INVENTORY_SPECS.values())})
-    counts = [store.read(name).agg(F.lit(name).alias("table_name"),
+    counts = [ingest.read_loaded(store, name).agg(F.lit(name).alias("table_name"),
                                    F.count(F.lit(1)).alias("row_count"))
               for name in tables if store.exists(name)]
     out = counts[0]

@@ -17,6 +17,7 @@ from costlens import config
 from costlens.functions import rates as rate_fns
 from costlens.functions.documents import conform
 from costlens.operators import apportion, dimensions, extract, pricing, utilization
+from costlens.plans import ingest
 from costlens.sources.store import TableStore
 from costlens.sources.tables import SourceTables
 
@@ -60,7 +61,7 @@ class CostViews:
                   "flows": (extract.DLT_PIPELINES.table, extract.DLT_PIPELINES.columns),
                   "dashboards": (extract.DASHBOARDS.table, extract.DASHBOARDS.columns)}
         for attr, (table, columns) in loaded.items():
-            df = store.read(table)
+            df = ingest.read_loaded(store, table)
             if df is None:
                 df = spark.createDataFrame([], ", ".join(f"`{name}` {kind}" for name, kind in columns.items()))
             # Pre-set the cached property so the view uses the stored table.

@@ -5,9 +5,9 @@
   the watermark is a literal, so the filter reaches the Parquet scan.
 * :func:`snapshot_replace` replaces a table's rows and schema.
 * :func:`load_batch` is the keyed load used for runs, tasks and objects:
-  skip an empty batch, drop exact duplicates, create the table when empty,
-  otherwise insert new keys and replace an existing key by its newer
-  snapshot. Reloading the same batch changes nothing.
+  skip an empty batch, drop exact duplicates, and append what is new: new keys
+  and newer copies of known ones. Readers take the newest copy of each key.
+  Reloading the same batch changes nothing.
 """
 
 from __future__ import annotations
@@ -111,83 +111,44 @@ def incremental_by_partition(batch: DataFrame, target: DataFrame | None, cursor:
     return joined.where(F.col("watermark").isNull() | newer).drop("watermark")
 
 
-def merge_insert_only(batch: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Rows of ``batch`` whose key is absent from ``target`` (never updates)."""
-    return batch.join(target.select(*key), list(key), "left_anti")
+def newest_copies(table: DataFrame, key: Sequence[str], newest: str = "snapshot_time") -> DataFrame:
+    """One row per key of a table that keeps every loaded copy: the greatest by ``newest`` (NULL lowest)."""
+    values = [c for c in table.columns if c not in key]
+    best = table.groupBy(*key).agg(F.max_by(F.struct(*[F.col(f"`{c}`") for c in values]), F.struct(newest)).alias("_r"))
+    return best.select(*key, *[F.col("_r")[c].alias(c) for c in values])
 
 
-def upsert(batch: DataFrame, target: DataFrame, key: Sequence[str], newest: str) -> DataFrame:
-    """The target with batch rows merged in: new keys inserted, an existing key replaced
-    when the batch copy is at least as new by ``newest``.
-
-    One aggregation over the union picks the newest copy per key; the
-    columns are the union of both schemas.
-    """
-    tagged = (target.withColumn("_from_batch", F.lit(0))
-              .unionByName(batch.withColumn("_from_batch", F.lit(1)), allowMissingColumns=True))
-    columns = [c for c in tagged.columns if c not in key]
-    best = tagged.groupBy(*key).agg(
-        F.max_by(F.struct(*columns), F.struct(F.col(newest), F.col("_from_batch"))).alias("_r"))
-    return best.select(*key, *[F.col(f"_r.{c}").alias(c) for c in columns]).drop("_from_batch")
+def not_stored(batch: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows of ``batch`` whose ``columns`` equal those of no stored row, NULL being equal to NULL."""
+    known = stored.select(*[F.col(c).alias(f"_stored_{c}") for c in columns]).distinct()
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_stored_{c}")) for c in columns])
+    return batch.join(known, same, "left_anti")
 
 
 def load_batch(batch: DataFrame, store: TableStore, name: str, key: Sequence[str],
                newest: str = "snapshot_time", mode: str = "merge",
-               drop_empty: bool = False, day: Column | None = None) -> DataFrame | None:
-    """Keyed load of one extracted batch; returns the table after the load.
-
-    ``mode='merge'`` inserts new keys and replaces existing ones by their
-    newer snapshot; ``mode='insert'`` only inserts keys not yet present. The
-    merged table is written as a new version, so the previous one stays
-    readable while it is computed. With ``day``, the date of
-    a row, the table is kept in parts by day and only those of the batch are rewritten.
+               drop_empty: bool = False, month: Column | None = None) -> DataFrame | None:
+    """Keyed load of one extracted batch; returns the table after the load, one row per key.
+
+    ``mode='merge'`` adds new keys and newer copies of existing ones;
+    ``mode='insert'`` only adds keys that are not yet stored (all rows of a key
+    that the batch repeats), and returns every stored row. Rows are only ever
+    appended, so a load reads no more of the table than its keys, writes no more
+    than the batch, and can be repeated after a stop. ``drop_empty`` leaves out
+    columns that are NULL throughout the batch. ``month``, a date or text, puts
+    the rows into partitions.
     """
     # The batch is materialised once (in the shared checkpoint folder), so
-    # the emptiness check, the merge and the write do not recompute it.
+    # the emptiness check, the comparison and the write do not recompute it.
     batch = cut_lineage(batch)
-    if batch.isEmpty():
-        return store.read(name)
-    rows = distinct_rows(drop_empty_columns(batch) if drop_empty else batch)
     current = store.read(name)
-    if current is not None and mode == "insert":
-        rows = merge_insert_only(rows, current, key)
-        if rows.isEmpty():
-            return current
-    if day is not None:
-        _load_days(rows, current, store, name, key, newest, day)
-    elif current is None:
-        store.replace(name, rows)
-    elif mode == "insert":
-        store.append(name, rows)
-    else:
-        store.replace(name, upsert(rows, current, key, newest))
-    return store.read(name)
-
-
-def _load_days(rows: DataFrame, current: DataFrame | None, store: TableStore, name: str,
-               key: Sequence[str], newest: str, day: Column) -> None:
-    """Merge rows into the days they belong to, leaving the files of all other days alone.
-
-    ``load_day`` is the day of a key's first copy. Later copies stay there even
-    if their own time has moved, so a key is never in two days.
-    """
-    def dated(df: DataFrame) -> DataFrame:
-        return df.withColumn("load_day", F.coalesce(day.cast("string"), F.lit("none")))
-
-    rows = dated(upsert(rows, rows.limit(0), key, newest))
-    if current is None:
-        store.replace(name, rows, "load_day")
-        return
-    if "load_day" not in current.columns:
-        # A table that was loaded without days is put in order once.
-        store.replace(name, upsert(rows, dated(current), key, newest).drop("load_day").transform(dated), "load_day")
-        return
-    known = current.select(*[F.col(k).alias(f"_{k}") for k in key], F.col("load_day").alias("_first_day"))
-    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key])
-    # Only the keys of the batch leave the scan of the table.
-    known = known.join(rows.select(*key), same, "left_semi")
-    rows = cut_lineage(rows.join(known, same, "left").withColumn(
-        "load_day", F.coalesce("_first_day", "load_day")).drop("_first_day", *[f"_{k}" for k in key]))
-    days = [row[0] for row in rows.select("load_day").distinct().collect()]
-    touched = store.read(name, days)
-    store.append(name, rows if touched is None else upsert(rows, touched, key, newest), "load_day")
+    if not batch.isEmpty():
+        rows = distinct_rows(drop_empty_columns(batch) if drop_empty else batch)
+        if month is not None:
+            rows = rows.withColumn("load_month", F.substring(month.cast("string"), 1, 7))
+        if current is not None:
+            rows = cut_lineage(not_stored(rows, current, key if mode == "insert" else [*key, newest]))
+        if current is None or not rows.isEmpty():
+            store.append(name, rows, None if month is None else "load_month")
+            current = store.read(name)
+    return current if current is None or mode == "insert" else newest_copies(current, key, newest)

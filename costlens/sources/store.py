@@ -1,124 +1,67 @@
-"""A folder of tables with snapshot versions, for sinks without a table format.
-
-Plain Parquet folders cannot be replaced atomically, and replacing a table
-that the new contents were computed from would delete its own input. Each
-table here is a folder of numbered versions ``v00000001``, ``v00000002``, ...;
-a version counts once its ``_SUCCESS`` marker is written. Replacing a table
-writes the next version; an append gets a folder of its own beside the version
-it extends (``v00000001.0001``) and counts as a whole or not at all. Readers
-always see the newest committed version with its committed appends. A table may
-be written in parts (``part=2024-03-05``, say): an append then replaces the parts
-it holds, and readers take each part from the newest folder that has it. Old
-versions are never deleted by this code: retention is left to the operator of
-the storage. One writer per table is assumed.
+"""The tables of one warehouse folder: plain Parquet datasets that only grow.
+
+A table is a folder of dated snapshots, each partitioned by load
+(``list_prices/snapshot=20240701-020000-000000/load_id=...``). An append is a new
+partition, which Spark puts in place as a whole. Replacing a table, rows and
+schema, writes the next snapshot, and readers move on to it once it is complete.
+Nothing is deleted here: how long old snapshots are kept is up to the storage's
+retention rules. Tables with a key keep every copy that was loaded of a row; see
+:func:`~costlens.sources.loading.newest_copies`. One writer per table is assumed.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Collection
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-
-_VERSION = re.compile(r"^v(\d{8})$")
-_APPEND = re.compile(r"^v(\d{8})\.(\d{4,})$")
+from pyspark.sql import functions as F
 
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(
-            spark.sparkContext._jsc.hadoopConfiguration())
 
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _folders(self, name: str, pattern: re.Pattern) -> list[tuple[tuple[int, ...], bool]]:
-        """(numbers in its name, committed) for every folder of a table that fits ``pattern``."""
-        folder = self._Path(self.table_dir(name))
-        if not self._fs.exists(folder):
-            return []
-        found = []
-        for status in self._fs.listStatus(folder):
-            match = pattern.match(status.getPath().getName())
-            if match and status.isDirectory():
-                committed = self._fs.exists(self._Path(status.getPath(), "_SUCCESS"))
-                found.append((tuple(map(int, match.groups())), committed))
-        return sorted(found)
-
-    def _version_dirs(self, name: str) -> list[tuple[int, bool]]:
-        """(version, committed) for every version folder of a table."""
-        return [(number, committed) for (number,), committed in self._folders(name, _VERSION)]
-
-    def versions(self, name: str) -> list[int]:
-        """Committed version numbers of a table, oldest first."""
-        return [v for v, committed in self._version_dirs(name) if committed]
-
-    def current_path(self, name: str) -> str | None:
-        versions = self.versions(name)
-        if not versions:
-            return None
-        return f"{self.table_dir(name)}/v{versions[-1]:08d}"
+    def snapshots(self, name: str) -> list[str]:
+        """The folders of a table's complete snapshots, oldest first."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.table_dir(name)}/snapshot=*/load_id=*/_SUCCESS")
+        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return sorted({status.getPath().getParent().getParent().toString() for status in files.globStatus(path) or []})
 
     def exists(self, name: str) -> bool:
-        return self.current_path(name) is not None
-
-    def _data_dirs(self, name: str) -> dict[str, str]:
-        """The folders that make up a table: one per part, or per version and append without parts."""
-        path = self.current_path(name)
-        if path is None:
-            return {}
-        version = self.versions(name)[-1]
-        newest = {}
-        for folder in [path, *(f"{path}.{number:04d}" for (of, number), committed in self._folders(name, _APPEND)
-                               if of == version and committed)]:
-            names = [status.getPath().getName() for status in self._fs.listStatus(self._Path(folder))]
-            parts = [n.removeprefix("part=") for n in names if n.startswith("part=")]
-            newest |= {part: f"{folder}/part={part}" for part in parts} or {folder: folder}
-        return newest
-
-    def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame | None:
-        """The newest version, or only some parts of it, columns merged across files.
-
-        None if there is no such table, or none of the parts.
-        """
-        folders = [folder for part, folder in self._data_dirs(name).items() if parts is None or part in parts]
-        return self.spark.read.option("mergeSchema", "true").parquet(*folders) if folders else None
-
-    def _write(self, df: DataFrame, path: str, part: str | None) -> str:
-        if part is None:
-            df.write.mode("errorifexists").parquet(path)
-        else:
-            # Rebalancing gives each part few files, and a large part several.
-            df.withColumn("part", df[part]).hint("rebalance", "part").write.partitionBy("part").mode(
-                "errorifexists").parquet(path)
-        return path
-
-    def replace(self, name: str, df: DataFrame, part: str | None = None) -> str:
-        """Write ``df`` as the table's next version; the previous one stays readable.
-
-        The new version is numbered after every existing folder, so a folder
-        left by a failed write (no ``_SUCCESS``) is never reused or read.
-        ``part`` names a column of plain strings to write the table in parts by.
-        """
-        existing = self._version_dirs(name)
-        path = f"{self.table_dir(name)}/v{(existing[-1][0] + 1 if existing else 1):08d}"
-        return self._write(df, path, part)
-
-    def append(self, name: str, df: DataFrame, part: str | None = None) -> str:
-        """Add ``df``'s rows to the current version (creating the table when missing).
-
-        The rows go to a new folder, so those of a write that stopped halfway
-        are never read. New columns are allowed: files keep their own schema
-        and readers merge them, so older rows read NULL in a new column. With
-        ``part`` the rows replace the parts they belong to.
-        """
-        path = self.current_path(name)
-        if path is None:
-            return self.replace(name, df, part)
-        version = self.versions(name)[-1]
-        numbers = [number for (of, number), _ in self._folders(name, _APPEND) if of == version]
-        return self._write(df, f"{path}.{max(numbers, default=0) + 1:04d}", part)
+        return bool(self.snapshots(name))
+
+    def read(self, name: str) -> DataFrame | None:
+        """The newest snapshot with the columns of all its files; None if there is no such table."""
+        folders = self.snapshots(name)
+        return self.spark.read.option("mergeSchema", "true").parquet(folders[-1]).drop("load_id") if folders else None
+
+    def replace(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
+        """Write ``df`` as the whole table. It may be computed from the table itself."""
+        now = _now()
+        rows = _gathered(df, partition_by)
+        rows.write.partitionBy(*[partition_by] if partition_by else []).parquet(
+            f"{self.table_dir(name)}/snapshot={now}/load_id={now}")
+
+    def append(self, name: str, df: DataFrame, partition_by: str | None = None) -> None:
+        """Add rows to the table, creating it when missing. Older rows read NULL in new columns."""
+        folders = self.snapshots(name)
+        if not folders:
+            self.replace(name, df, partition_by)
+            return
+        # Only partitions that receive rows are overwritten, and those of a new load hold none yet.
+        rows = _gathered(df, partition_by).withColumn("load_id", F.lit(_now()))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "load_id", *[partition_by] if partition_by else []).parquet(folders[-1])
+
+
+def _now() -> str:
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d-%H%M%S-%f")
+
+
+def _gathered(df: DataFrame, partition_by: str | None) -> DataFrame:
+    """Rows dealt so that each partition gets few files, and a large one several."""
+    return df.hint("rebalance", partition_by) if partition_by else df

@@ -56,9 +56,9 @@ def test_load_batch_merges_newer_snapshot_and_is_idempotent(spark, store):
     again = loading.load_batch(second, store, "runs", ["id"])
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in table.collect())
     empty = spark.createDataFrame([], "id string, state string, snapshot_time timestamp")
-    versions = store.versions("runs")
+    files = store.read("runs").inputFiles()
     loading.load_batch(empty, store, "runs", ["id"])
-    assert store.versions("runs") == versions
+    assert store.read("runs").inputFiles() == files
 
 
 def test_incremental_by_partition(spark):
@@ -137,14 +137,18 @@ def test_stream_archive_restarts_without_loss_or_repeats(spark):
     assert got == sorted(tuple(r) for r in df.collect())
 
 
-def test_store_skips_uncommitted_versions(spark, store):
+def test_store_skips_incomplete_snapshots(spark, store):
     store.replace("t", spark.createDataFrame([(1,)], "x int"))
-    # A version folder without a commit marker, as a failed write leaves it.
-    os.makedirs(os.path.join(store.table_dir("t"), "v00000002"))
+    # A newer snapshot without its success marker, as a stopped write leaves it.
+    unfinished = os.path.join(store.table_dir("t"), "snapshot=99990101-000000-000000", "load_id=1")
+    spark.createDataFrame([(2,)], "x int").write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(unfinished)
     assert [r.x for r in store.read("t").collect()] == [1]
-    store.replace("t", spark.createDataFrame([(3,)], "x int"))
-    assert store.versions("t") == [1, 3]
+    # A table may be replaced by rows computed from itself, and by none.
+    store.replace("t", store.read("t").selectExpr("x + 2 as x"))
     assert [r.x for r in store.read("t").collect()] == [3]
+    store.replace("t", store.read("t").limit(0))
+    assert store.read("t").count() == 0
 
 
 def test_run_and_task_loads_are_idempotent(spark, data_dir, store):

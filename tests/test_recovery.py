@@ -36,10 +36,10 @@ def test_a_load_that_stops_between_its_tables_is_completed_by_the_next(spark, da
 def test_rows_of_an_unfinished_append_are_not_read(spark, store):
     first = spark.createDataFrame([(1, "a")], "id int, name string")
     store.append("t", first)
-    path = store.append("t", spark.createDataFrame([(2, True)], "id int, extra boolean"))
-    # What a writer that died before its commit leaves behind: files without a success marker.
-    unfinished = path.rsplit(".", 1)[0] + ".0002"
-    first.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(unfinished)
+    store.append("t", spark.createDataFrame([(2, True)], "id int, extra boolean"))
+    # What a writer that died before its commit leaves behind.
+    first.write.parquet(f"{store.snapshots('t')[-1]}/_temporary/0/task_0")
+    first.write.parquet(f"{store.snapshots('t')[-1]}/.spark-staging-0/load_id=0")
     assert sorted(tuple(r) for r in store.read("t").select("id", "name", "extra").collect()) == [
         (1, "a", None), (2, None, True)]
     store.append("t", first)
