@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from costlens.functions.columns import minutes_one_decimal, ratio_half_up
+from costlens.functions.columns import minutes_one_decimal, ratio_half_up, utc_date
+from costlens.operators.quality import row_digest
 
 RUN_ATTRIBUTES = ("job_id", "job_name", "result_state", "state_message", "job_run_creator")
 DAY_COST_COLUMNS = ("day_cluster_est_infra_cost", "day_cluster_est_dbu_cost",
@@ -158,3 +159,31 @@ def creator_daily_share(creator_costs: DataFrame) -> DataFrame:
         "job_run_creator", "usage_date", "creator_exec_duration_weighted_cluster_cost",
         ratio_half_up(F.col("creator_exec_duration_weighted_cluster_cost"), 4, day_total, 4, 4)
         .cast("double").alias("daily_pct_cost"))
+
+
+def warehouse_chargeback(cost: DataFrame, statements: DataFrame) -> DataFrame:
+    """Each SQL warehouse's daily cost, shared by the users who ran statements on it.
+
+    A user pays by their share of the day's statement time. Statements delivered
+    twice count once, and a missing duration is none. A day without statement time
+    is one row without a user that holds the whole cost.
+
+    Statements are told apart by a digest of the whole row, so their texts stay
+    where they are, and are summed per user before they meet the cost.
+    """
+    days = cost.select("usage_date", F.col("usage_metadata")["warehouse_id"].alias("warehouse_id"), "est_total_cost").where(
+        F.col("warehouse_id").isNotNull()).groupBy("usage_date", "warehouse_id").agg(
+        F.sum("est_total_cost").alias("warehouse_cost"))
+    ran = statements.select(
+        utc_date(F.col("start_time")).alias("usage_date"), F.col("compute")["warehouse_id"].alias("warehouse_id"),
+        "executed_by", F.coalesce("total_duration_ms", F.lit(0)).alias("duration"),
+        row_digest(statements).alias("row")).where(F.col("warehouse_id").isNotNull()).distinct()
+    users = ran.groupBy("usage_date", "warehouse_id", "executed_by").agg(F.sum("duration").alias("statement_duration"))
+    everyone = F.sum("statement_duration").over(Window.partitionBy("usage_date", "warehouse_id"))
+    users = users.withColumn("day_duration", everyone).where(F.col("day_duration") != 0)
+    # The whole cost is a share of one in one.
+    duration, day_duration = (F.coalesce(F.col(name), F.lit(1)) for name in ("statement_duration", "day_duration"))
+    return days.join(users, ["usage_date", "warehouse_id"], "left").select(
+        "usage_date", "warehouse_id", "executed_by",
+        F.coalesce("statement_duration", F.lit(0)).cast("bigint").alias("statement_duration"), "warehouse_cost",
+        weighted_share(F.col("warehouse_cost"), duration, day_duration).alias("user_cost"))

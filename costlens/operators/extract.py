@@ -9,6 +9,7 @@ de-duplication by entity key.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -325,3 +326,26 @@ def unify_page_schemas(pages: DataFrame, spec: EntitySpec = RUNS,
     records = endpoint_records(pages, spec.suffix, spec.field, prefix)
     kept = records.select("workspace_id", "record", F.col("fetched_at").alias("snapshot_time"))
     return _flatten_discovered(kept, spec)
+
+
+def run_load_gaps(pages: DataFrame, loaded_until: dt.datetime, prefix: str = config.WORKSPACE_URL_PREFIX) -> DataFrame:
+    """Runs that incremental loading never completes.
+
+    The pages fetched before ``loaded_until`` were loaded. The next load of a
+    workspace takes only runs that start at or after the latest one stored, so
+    what later pages say of earlier runs is lost: runs never seen before
+    (``MISSING``) and results of runs that were stored while still unfinished
+    (``UNFINISHED``). Workspaces without stored runs load completely.
+    """
+    stored = extract_job_runs(pages.where(F.col("fetched_at") < F.lit(loaded_until)), prefix)
+    later = extract_job_runs(pages.where(F.col("fetched_at") >= F.lit(loaded_until)), prefix)
+    cursors = stored.groupBy("workspace_id").agg(F.max("start_time").alias("cursor"))
+    first = stored.select("workspace_id", "run_id", F.lit(True).alias("was_stored"),
+                          F.col("life_cycle_state").alias("stored_life_cycle_state"),
+                          F.col("result_state").alias("stored_result_state"))
+    missed = later.join(cursors, "workspace_id").where(F.col("start_time") < F.col("cursor")).join(
+        first, ["workspace_id", "run_id"], "left")
+    gap = F.when(F.col("was_stored").isNull(), "MISSING").when(
+        F.col("stored_result_state").isNull() & F.col("result_state").isNotNull(), "UNFINISHED")
+    return missed.select("workspace_id", "run_id", "job_id", gap.alias("gap"), "start_time", "stored_life_cycle_state",
+                         "result_state").where(F.col("gap").isNotNull())

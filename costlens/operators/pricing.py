@@ -16,6 +16,8 @@ being widened to the stored type.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -95,8 +97,8 @@ def unpriced_usage_summary(unpriced: DataFrame) -> DataFrame:
                  F.sum("usage_quantity").cast("decimal(38,4)").alias("usage_quantity")))
 
 
-def usage_cost(usage: DataFrame, list_prices: DataFrame, rates: DataFrame) -> DataFrame:
-    """Priced usage with discounted, infrastructure and total cost.
+def usage_cost(usage: DataFrame, list_prices: DataFrame, rates: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Priced usage with discounted, infrastructure and total cost, and further usage columns to ``carry``.
 
     ``rates`` has ``month_date, discount, markup`` (see
     :func:`costlens.functions.rates.rate_schedule`); usage in months without
@@ -122,7 +124,7 @@ def usage_cost(usage: DataFrame, list_prices: DataFrame, rates: DataFrame) -> Da
         "discount", "markup",
         dbu.cast("decimal(38,12)").alias("est_dbu_cost"),
         (dbu * F.col("markup")).cast("decimal(38,16)").alias("est_infra_cost"),
-        (dbu * F.col("_gross")).cast("decimal(38,16)").alias("est_total_cost"))
+        (dbu * F.col("_gross")).cast("decimal(38,16)").alias("est_total_cost"), *carry)
 
 
 def cost_by_tag_daily(cost: DataFrame, tag: str = config.OWNER_TAG) -> DataFrame:

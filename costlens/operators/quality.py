@@ -33,6 +33,24 @@ def _row_struct(df: DataFrame) -> Column:
     return F.struct(*[comparable(df, c).alias(c) for c in df.columns])
 
 
+def row_digest(df: DataFrame) -> Column:
+    """A 128-bit digest of a whole row: equal rows have equal ones, and NULL differs from any value."""
+    options = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return F.md5(F.to_json(_row_struct(df), options))
+
+
+def missing_rows(source: DataFrame, copy: DataFrame) -> DataFrame:
+    """One row: how many rows of ``source`` its copy lacks, repeated rows counted each time.
+
+    Rows are compared by the source's columns. Only digests are shuffled, and equal
+    ones are counted before that.
+    """
+    sides = [df.select(row_digest(df.select(source.columns)).alias("row"), F.lit(sign).alias("sign"))
+             for df, sign in ((source, 1), (copy, -1))]
+    left = sides[0].union(sides[1]).groupBy("row").agg(F.sum("sign").alias("surplus"))
+    return left.agg(F.coalesce(F.sum(F.greatest("surplus", F.lit(0))), F.lit(0)).alias("missing"))
+
+
 def count_duplicates(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row: ``rows - distinct keys``; a NULL key part counts as one value."""
     return df.agg((F.count(F.lit(1)) - F.count_distinct(F.struct(*key))).alias("surplus_rows"))

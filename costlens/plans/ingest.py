@@ -62,6 +62,13 @@ def load_snapshot(pages: DataFrame, store: TableStore, spec: EntitySpec) -> Data
     return conform(table, spec.columns) if table is not None else None
 
 
+def load_cost_entities(pages: DataFrame, store: TableStore) -> None:
+    """Load what cost is apportioned by: runs, tasks, jobs and pinned clusters."""
+    load_runs_and_tasks(pages, store)
+    for spec in (extract.JOBS, extract.CLUSTERS):
+        load_snapshot(pages, store, spec)
+
+
 def load_workspace_objects(pages: DataFrame, store: TableStore) -> DataFrame | None:
     """Load objects modified after each workspace's latest ``modified_at``, keyed on object id."""
     spec = extract.WORKSPACE_OBJECTS

@@ -10,6 +10,7 @@ there instead of the source tables and saved pages.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,10 @@ from pyspark.sql import functions as F
 from costlens import config
 from costlens.functions.documents import conform
 from costlens.operators import (
-    apportion, extract, lineage, pricing, quality, reports, utilization)
+    apportion, closing, clusters, extract, lineage, pricing, quality, reports, utilization)
 from costlens.plans import ingest
 from costlens.plans.views import CostViews
-from costlens.session import new_work_dir
+from costlens.session import cut_lineage, new_work_dir
 from costlens.sources import loading
 from costlens.sources.pages import read_pages as read_page_records
 from costlens.sources.pages import workspace_id_from_url as url_workspace
@@ -131,6 +132,49 @@ def usage_metadata_filled(spark: SparkSession, tables_dir: str,
     return quality.usage_metadata_filled(_views(spark, tables_dir, warehouse).usage_cost)
 
 
+def cost_by_cluster_setup(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Monthly cluster cost by the runtime version, worker type and security mode in force at the time."""
+    v = _views(spark, tables_dir, warehouse)
+    return clusters.cost_by_cluster_setup(v.usage_cost, v.tables.cluster_history)
+
+
+def unused_capacity_cost(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Cost of the cores that each cluster paid for but left unused, per day."""
+    v = _views(spark, tables_dir, warehouse)
+    return clusters.unused_capacity_cost(v.usage_cost, v.tables.node_timeline, v.tables.node_types)
+
+
+def cost_after_close(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """How each month's cost changed as late usage, retractions and restatements arrived."""
+    v = _views(spark, tables_dir, warehouse)
+    return closing.cost_after_close(pricing.usage_cost(
+        v.tables.billing_usage, v.tables.list_prices, v.rates, carry=["ingestion_date", "record_type"]))
+
+
+def monthly_cost_close(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Close each month: split every workspace's cost into what runs are charged and what nobody is.
+
+    Loads new runs, tasks, jobs and clusters from the saved pages, and reports from
+    the loaded tables. The result is stored as ``closed_months``; months whose parts
+    do not add up are refused.
+    """
+    store, tables = _store(spark, warehouse), SourceTables(spark, tables_dir)
+    ingest.load_cost_entities(tables.api_pages, store)
+    v = CostViews.from_store(spark, store, tables=tables)
+    closed = cut_lineage(closing.monthly_cost_close(v.usage_cost, v.clusters_latest, v.tasks_enriched, v.run_weighted_cost))
+    wrong = closing.unbalanced_months(closed).first()
+    if wrong:
+        raise ValueError(f"the parts of a month do not sum to its total: {wrong}")
+    store.replace("closed_months", closed)
+    return store.read("closed_months")
+
+
+def warehouse_chargeback(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Each SQL warehouse's daily cost, charged to its users by their share of statement time."""
+    v = _views(spark, tables_dir, warehouse)
+    return apportion.warehouse_chargeback(v.usage_cost, v.tables.query_history)
+
+
 # --- dimensions -----------------------------------------------------------------
 
 def job_runs_enriched(spark: SparkSession, tables_dir: str,
@@ -451,6 +495,12 @@ def extract_run_tasks(spark: SparkSession, tables_dir: str, warehouse: str | Non
     return tasks
 
 
+def run_load_gaps(spark: SparkSession, tables_dir: str,
+                  loaded_until: dt.datetime = dt.datetime(2024, 7, 1, 2, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Runs left unfinished or unseen by a load at a given time, and passed over by the next."""
+    return extract.run_load_gaps(SourceTables(spark, tables_dir).api_pages, loaded_until)
+
+
 def _snapshot_job(spark: SparkSession, tables_dir: str, spec: extract.EntitySpec,
                   warehouse: str | None) -> DataFrame:
     table = ingest.load_snapshot(SourceTables(spark, tables_dir).api_pages,
@@ -507,6 +557,7 @@ def extract_workspace_objects(spark: SparkSession, tables_dir: str,
 
 SNAPSHOT_TABLES = ("list_prices", "cluster_history", "node_types")
 INCREMENTAL_TABLES = {"billing_usage": "usage_start_time", "node_timeline": "start_time"}
+ARCHIVED_TABLES = {**INCREMENTAL_TABLES, "query_history": "start_time"}
 
 
 def replace_snapshots(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -540,6 +591,21 @@ def quality_repair(store: TableStore, name: str, table: DataFrame, key: list[str
     return store.read(name)
 
 
+def archive_tables(spark: SparkSession, tables_dir: str, warehouse: str | None = None,
+                   cursors: Mapping[str, str] = ARCHIVED_TABLES) -> DataFrame:
+    """Archive every listed table by its cursor column; reports what was appended and what was left behind."""
+    sources = {name: (read_table(spark, tables_dir, name), cursor) for name, cursor in cursors.items()}
+    return loading.archive_tables(sources, _store(spark, warehouse))
+
+
+def merge_query_history(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Add the statements that the query-history archive lacks, changing none that it has; returns the archive."""
+    history = read_table(spark, tables_dir, "query_history")
+    merged = loading.load_batch(history, _store(spark, warehouse), "query_history", ["statement_id"], mode="insert",
+                                drop_empty=True)
+    return history if merged is None else conform(merged, {f.name: f.dataType.simpleString() for f in history.schema})
+
+
 # --- duplicates and checks -------------------------------------------------------------
 
 DUPLICATE_KEYS = {

@@ -46,14 +46,15 @@ class CostViews:
         self._markups = markups
 
     @classmethod
-    def from_store(cls, spark: SparkSession, store: TableStore, **rates) -> "CostViews":
+    def from_store(cls, spark: SparkSession, store: TableStore, tables=None, **rates) -> "CostViews":
         """Views over a refreshed store: archived tables and the loaded entity tables.
 
         An entity that no saved page has shown yet has no table; its view is empty.
+        With ``tables`` only the entities come from the store.
         """
-        if not store.exists("workspaces"):
+        if tables is None and not store.exists("workspaces"):
             raise FileNotFoundError(f"{store.root} holds no refreshed tables; run hourly_refresh on it first")
-        views = cls(spark, tables=StoreTables(store), **rates)
+        views = cls(spark, tables=tables or StoreTables(store), **rates)
         loaded = {"runs": (extract.RUNS.table, extract.RUNS.columns),
                   "tasks": ("job_runs_tasks", extract.TASK_COLUMNS),
                   "jobs": (extract.JOBS.table, extract.JOBS.columns),

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlens.functions.documents import drop_empty_columns
-from costlens.operators.quality import distinct_rows
+from costlens.operators.quality import distinct_rows, missing_rows
 from costlens.session import cut_lineage
 from costlens.sources.store import TableStore
 
@@ -62,6 +62,27 @@ def archive_incremental(source: DataFrame, store: TableStore, name: str, cursor:
     return store.read(name)
 
 
+def archive_tables(sources: Mapping[str, tuple[DataFrame, str]], store: TableStore) -> DataFrame:
+    """Archive several tables, each by its own cursor column, and report what each run did.
+
+    ``sources`` maps a table's name to its rows and cursor. One row per table:
+    ``table_name``, ``cursor_column``, ``watermark`` (the archive's greatest cursor
+    before the run, NULL if it had none), ``rows_before``, ``rows_appended``,
+    ``rows_after`` and ``rows_left_behind``, the source rows that the archive still
+    lacks because they arrived after newer ones. Repeated rows count each time.
+    """
+    report = []
+    for name, (source, cursor) in sources.items():
+        before = store.read(name)
+        rows, watermark = before.agg(F.count(F.lit(1)), F.max(cursor)).first() if before is not None else (0, None)
+        archived = archive_incremental(source, store, name, cursor)
+        after = archived.count()
+        report.append((name, cursor, watermark, rows, after - rows, after, missing_rows(source, archived).first()[0]))
+    spark = store.spark
+    return spark.createDataFrame(report, "table_name string, cursor_column string, watermark timestamp, rows_before bigint, "
+                                         "rows_appended bigint, rows_after bigint, rows_left_behind bigint")
+
+
 def append_evolving(df: DataFrame, store: TableStore, name: str) -> DataFrame | None:
     """Append a batch that may add columns; older rows read NULL in them.
 
