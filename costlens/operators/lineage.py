@@ -1,18 +1,19 @@
 """Column usage from query history, by tokenising statements and joining the catalog.
 
 This is a distributed approximation of what a SQL parser would report, not
-a parser: each statement's text is cleaned of comments and string literals,
-table references after ``FROM`` / ``JOIN`` are matched to the column
-catalog (by catalog, schema and table name as far as they are given), and a
-catalog column counts as read when its name also appears as an identifier in
-the statement, or when the statement selects ``*``. Names compare
+a parser. A statement's text is cleaned of comments and string literals and cut
+into names, brackets and commas. One walk over them finds the tables: the names
+after ``FROM``, ``JOIN`` and the commas of a ``FROM`` clause, whatever conditions
+and subqueries stand between, each with its alias. Tables are matched to the column
+catalog (by catalog, schema and table name as far as they are given). ``t.id``
+counts for the table that ``t`` stands for, a bare ``id`` for every referenced
+table that has such a column, and ``*`` for all columns. Names compare
 case-insensitively, as SQL identifiers do; backticks are removed.
 
-Known limits: aliases, CTE scoping and ambiguous column names are not
-resolved - a column named in one table of a join is reported for every
-referenced table that has a column of that name. A statement with an
-unbalanced quote or parenthesis is treated as unparsable and gives no rows;
-its neighbours are unaffected, since every token stays on its own row.
+Known limits: an alias counts in the whole statement, not only in its subquery,
+and a common table expression named like a table counts as that table. A
+statement with an unbalanced quote or parenthesis is treated as unparsable and
+gives no rows; its neighbours are unaffected, since everything stays on its row.
 """
 
 from __future__ import annotations
@@ -31,12 +32,15 @@ _NOISE = (r"'[^'\\]*(?:(?:''|\\[\s\S])[^'\\]*)*'"
           r"|--[^\n]*"
           r"|/\*[^*]*\*+(?:[^/*][^*]*\*+)*/")
 _NAME = r"(?:`[^`]+`|[A-Za-z_][A-Za-z0-9_]*)"
-_TABLE = rf"{_NAME}(?:\s*\.\s*{_NAME}){{0,2}}"
-# One table or several separated by commas, each with or without an alias.
-_ALIASED = rf"{_TABLE}(?:\s+(?:AS\s+)?{_NAME})?"
-_TABLE_LIST = rf"(?i)\b(?:FROM|JOIN)\s+({_TABLE}(?:(?:\s+(?:AS\s+)?{_NAME})?\s*,\s*{_ALIASED})*)"
-_IDENTIFIER = r"(`[^`]+`|[A-Za-z_][A-Za-z0-9_]*)"
-_STAR = r"(?i)(?:\bSELECT\s+(?:DISTINCT\s+)?|,\s*|\.)\*"
+# Names with their qualifiers, and the signs that tell which clause a name is in.
+_TOKEN = rf"[(),;]|{_NAME}(?:\s*\.\s*(?:{_NAME}|\*))*"
+_STAR = r"(?i)(?:\bSELECT\s+(?:(?:DISTINCT|ALL)\s+)?|,\s*)\*"
+# After these words no table follows a comma, until the next FROM.
+_OTHER_CLAUSES = ("select", "where", "group", "order", "having", "limit", "offset", "union", "intersect", "except",
+                  "minus", "window", "qualify", "sort", "cluster", "distribute", ";")
+# Words that may follow a table but are no alias of it.
+_NO_ALIAS = ("on", "using", "inner", "left", "right", "full", "outer", "cross", "natural", "semi", "anti", "lateral",
+             "view", "tablesample", "pivot", "unpivot")
 
 SQL_COLUMNS_SCHEMA = {
     "statement_id": "string", "executed_by": "string", "start_time": "timestamp",
@@ -77,26 +81,61 @@ def _parsable(clean: Column) -> Column:
     return (~clean.contains("'")) & (~clean.contains('"')) & (opens == closes)
 
 
+def _table_references(tokens: str) -> Column:
+    """Tables that a statement reads, as (name, alias); an aliased table also appears without its alias.
+
+    ``scope`` has a letter for each open bracket: ``f`` while in a ``FROM`` clause.
+    ``wanted`` says that a table comes next, ``table`` is the one just met.
+    """
+    def words(names: tuple[str, ...]) -> str:
+        return ", ".join(f"'{name}'" for name in names)
+
+    def state(scope: str = "s.scope", wanted: str = "false", table: str = "null", refs: str = "s.refs") -> str:
+        return f"struct({scope} as scope, {wanted} as wanted, cast({table} as string) as table, {refs} as refs)"
+
+    def clause(letter: str) -> str:
+        return f"concat(left(s.scope, length(s.scope) - 1), '{letter}')"
+
+    def with_ref(name: str, alias: str) -> str:
+        return f"array_append(s.refs, struct({name} as name, cast({alias} as string) as alias))"
+
+    start = state("'x'", refs="cast(array() as array<struct<name: string, alias: string>>)")
+    return F.expr(f"""aggregate({tokens}, {start}, (s, t) -> case
+        when t in ('from', 'join') then {state(clause("f"), wanted="true")}
+        when t in ({words(_OTHER_CLAUSES)}) then {state(clause("x"))}
+        when t = '(' then {state("concat(s.scope, if(s.wanted, 'f', 'x'))", wanted="s.wanted")}
+        when t = ')' then {state("left(s.scope, length(s.scope) - 1)")}
+        when t = ',' then {state(wanted="right(s.scope, 1) = 'f'")}
+        when t = 'as' then {state(table="s.table")}
+        when t in ({words(_NO_ALIAS)}) then {state(wanted="s.wanted")}
+        when s.wanted then {state(table="t", refs=with_ref("t", "null"))}
+        when s.table is not null then {state(refs=with_ref("s.table", "t"))}
+        else {state()} end, s -> array_distinct(s.refs))""")
+
+
+def _column_references(tokens: str) -> Column:
+    """Columns that a statement may name, as (owner, name): of ``a.b.c`` these are a, b of a, and c of b."""
+    return F.expr(f"""array_distinct(flatten(transform(
+        transform({tokens}, t -> transform(split(t, '[.]'), part -> replace(part, '`', ''))),
+        parts -> transform(parts, (part, i) -> struct(get(parts, i - 1) as owner, part as name)))))""")
+
+
 def column_usage(statements: DataFrame, column_catalog: DataFrame) -> DataFrame:
     """Distinct (statement, catalog, schema, table, column) rows each statement reads.
 
     Columns: statement_id, executed_by, start_time, end_time, catalog_name,
     schema_name, table_name, column_name.
     """
-    stmt = statements.select(
-        "statement_id", "executed_by", "start_time", "end_time",
-        clean_statement(F.col("statement_text")).alias("_clean"))
+    kept = ["statement_id", "executed_by", "start_time", "end_time"]
+    stmt = statements.select(*kept, clean_statement(F.col("statement_text")).alias("_clean"))
     stmt = stmt.where(_parsable(F.col("_clean")))
-    refs = stmt.select(
-        "statement_id", "executed_by", "start_time", "end_time",
-        (F.col("_clean").contains("*") & F.regexp_like(F.col("_clean"), F.lit(_STAR))).alias("_star"),
-        F.explode(F.array_distinct(F.transform(
-            F.flatten(F.transform(F.regexp_extract_all(F.col("_clean"), F.lit(_TABLE_LIST), F.lit(1)),
-                                  lambda tables: F.split(tables, ","))),
-            lambda table: F.regexp_extract(table, _TABLE, 0)))).alias("_ref"))
-    parts = F.transform(F.split(F.regexp_replace(F.col("_ref"), r"\s", ""), r"\."), _unquote)
-    refs = refs.select("*", F.size(parts).alias("_n"),
-                       F.try_element_at(parts, F.lit(-1)).alias("_t"),
+    tokens = F.transform(F.regexp_extract_all("_clean", F.lit(_TOKEN), F.lit(0)),
+                         lambda token: F.lower(F.regexp_replace(token, r"\s*\.\s*", ".")))
+    stmt = stmt.select(*kept, F.regexp_like("_clean", F.lit(_STAR)).alias("_star"), tokens.alias("_tokens"))
+    refs = stmt.select(*kept, "_star", _column_references("_tokens").alias("_named"),
+                       F.explode(_table_references("_tokens")).alias("_ref"))
+    parts = F.transform(F.split(F.col("_ref")["name"], r"\."), _unquote)
+    refs = refs.select("*", F.size(parts).alias("_n"), F.try_element_at(parts, F.lit(-1)).alias("_t"),
                        F.try_element_at(parts, F.lit(-2)).alias("_s"),
                        F.try_element_at(parts, F.lit(-3)).alias("_c"))
     catalog = column_catalog.select(
@@ -106,11 +145,7 @@ def column_usage(statements: DataFrame, column_catalog: DataFrame) -> DataFrame:
     match = ((refs["_t"] == catalog["_lt"])
              & ((refs["_n"] < 2) | (refs["_s"] == catalog["_ls"]))
              & ((refs["_n"] < 3) | (refs["_c"] == catalog["_lc"])))
-    candidates = refs.join(catalog, match, "inner")
-    tokens = (stmt.select("statement_id", F.explode(F.array_distinct(F.transform(
-        F.regexp_extract_all(F.col("_clean"), F.lit(_IDENTIFIER), 1), _unquote))).alias("_token")))
-    named = candidates.join(tokens, (candidates["statement_id"] == tokens["statement_id"])
-                            & (candidates["_lcol"] == tokens["_token"]), "left_semi")
-    starred = candidates.where(F.col("_star"))
-    chosen = named.unionByName(starred)
-    return chosen.select(*SQL_COLUMNS_SCHEMA).distinct()
+    owner = F.coalesce(_unquote(F.col("_ref")["alias"]), F.col("_t"))
+    read = F.exists("_named", lambda column: column["name"].isin(F.col("_lcol"), F.lit("*"))
+                    & (column["owner"].isNull() | (column["owner"] == owner)))
+    return refs.join(catalog, match).where(F.col("_star") | read).select(*SQL_COLUMNS_SCHEMA).distinct()
