@@ -12,6 +12,8 @@ key-value pairs, whatever their order.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +22,9 @@ from pyspark.sql.types import MapType
 from costlens.operators.pricing import price_columns, price_match
 
 
+KEY_SLOTS = 1 << 20
+
+
 def comparable(df: DataFrame, column: str) -> Column:
     """A column in a form that can be compared and grouped (maps as sorted entries)."""
     field = df.schema[column]
@@ -71,11 +76,12 @@ def surplus_by_table(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> D
 def list_duplicates(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Every row after the first for its key, the first being the least by ``order``.
 
-    Rows are first folded into (distinct row, copies); the first row per key
-    is a ``min`` over an ordered struct. Each distinct row is then emitted
-    ``copies`` times, one less for the key's first row, so exact repeats
-    appear once less than they occur.
+    Only rows of repeated keys go further than their scan. They are folded into
+    (distinct row, copies); the first row per key is a ``min`` over an ordered
+    struct. Each distinct row is then emitted ``copies`` times, one less for the
+    key's first row, so exact repeats appear once less than they occur.
     """
+    df = _with_repeated_key(df, key)
     comparable_cols = [comparable(df, c).alias(c) for c in df.columns]
     folded = df.groupBy(*comparable_cols).agg(F.count(F.lit(1)).alias("_copies"))
     row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
@@ -89,6 +95,19 @@ def list_duplicates(df: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     return repeat_rows(repeated, "_emit").select(*[_restore(df, c) for c in df.columns])
 
 
+def _with_repeated_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs more than once; a NULL key part counts as one value.
+
+    The repeated keys may be many, so what every executor gets is only which of
+    ``KEY_SLOTS`` hash values they have. That keeps rows with other keys from being
+    shuffled; the keys themselves decide about the rest.
+    """
+    repeated = df.groupBy(*[F.col(k).alias(f"_key_{k}") for k in key]).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    slots = repeated.select(F.pmod(F.xxhash64(*[f"_key_{k}" for k in key]), F.lit(KEY_SLOTS)).alias("_slot")).distinct()
+    near = df.join(F.broadcast(slots), F.pmod(F.xxhash64(*key), F.lit(KEY_SLOTS)) == F.col("_slot"), "left_semi")
+    return near.join(repeated, reduce(and_, [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in key]), "left_semi")
+
+
 def repeat_rows(df: DataFrame, count_col: str, chunk: int = 10000) -> DataFrame:
     """Each row ``count_col`` times, without building one huge array per row.
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -199,18 +201,23 @@ def exact_quantiles(df: DataFrame, group: Sequence[str], value: str,
                     probabilities: dict[str, float]) -> DataFrame:
     """Exact percentiles with linear interpolation at position ``p x (n - 1)``.
 
-    Values are first counted per (group, value), so a group holding a large
-    share of all rows is reduced to its distinct values before the shuffle;
-    the ordered window then walks distinct values, not rows.
+    Values are counted, first per value and then per range of values (ranges grow
+    with the size of the value, by a third of a percent). The counts tell which
+    ranges hold the wanted positions, and only the values of those are put in order.
+    A group with most of the rows is thus spread over tasks, and none orders it whole.
     """
     counts = (df.where(F.col(value).isNotNull())
-              .groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c")))
-    ordered = Window.partitionBy(*group).orderBy(value).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*group)
-    ranked = counts.select(*group, value,
-                           F.sum("_c").over(ordered).alias("_hi"),
-                           F.sum("_c").over(whole).alias("_n"))
+              .groupBy(*group, value).agg(F.count(F.lit(1)).alias("_c"))
+              .withColumn("_range", (F.signum(value) * F.floor(F.log2(1 + F.abs(value)) * 200)).cast("bigint")))
+    below = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = counts.groupBy(*group, "_range").agg(F.sum("_c").alias("_in")).select(
+        *[F.col(g).alias(f"_group_{g}") for g in group], F.col("_range").alias("_wanted"), "_in",
+        F.coalesce(F.sum("_in").over(below), F.lit(0)).alias("_before"), F.sum("_in").over(Window.partitionBy(*group)).alias("_n"))
+    positions = F.array(*[at((F.col("_n") - 1) * F.lit(p)) for p in probabilities.values() for at in (F.floor, F.ceil)])
+    ranges = ranges.where(F.exists(positions, lambda at: (at >= F.col("_before")) & (at < F.col("_before") + F.col("_in"))))
+    same = reduce(and_, [F.col(g).eqNullSafe(F.col(f"_group_{g}")) for g in group], F.col("_range") == F.col("_wanted"))
+    ordered = Window.partitionBy(*group, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.join(ranges, same).select(*group, value, "_n", (F.col("_before") + F.sum("_c").over(ordered)).alias("_hi"))
 
     def value_at(position: Column) -> Column:
         # The value covering a 0-based position is the smallest value whose
