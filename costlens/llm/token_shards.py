@@ -15,7 +15,7 @@ import sys
 import types
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,6 +29,10 @@ from costlens.llm.text import whole_text
 END_ID = 2
 SHARD_TOKENS = 1 << 21
 CACHED_WORDS = 1_500_000
+BATCH_CHARS = 1_000_000
+JOINED_WORDS = 200
+# A text with words that tokenizers treat differently.
+PROBE = "The  <b>QUICK</b>, brown fox's e-mail: a.b@c.de,\n12,5 % | naïve ÉCOLE's || don't. \u4f60\u597d U.S. x| (y)."
 _BLOCK = 512
 
 
@@ -121,8 +125,8 @@ class WaveletMatrix:
         return ids
 
 
-def _word_ids(tokenizer_file: str) -> tuple[object, dict[bytes, bytes]]:
-    """The tokenizer and the ids of words seen so far, kept for later tasks of the same worker."""
+def _tokenizer(tokenizer_file: str) -> types.SimpleNamespace:
+    """The tokenizer, and the ids of words seen so far, kept for later tasks of the same worker."""
     kept = sys.modules.setdefault("costlens_tokenizers", types.ModuleType("costlens_tokenizers"))
     if not hasattr(kept, "by_file"):
         kept.by_file = {}
@@ -130,34 +134,86 @@ def _word_ids(tokenizer_file: str) -> tuple[object, dict[bytes, bytes]]:
         # Spark already gives every core a task; threads of its own would only wait for each other.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
-        kept.by_file[tokenizer_file] = Tokenizer.from_file(tokenizer_file), {}
+        tokenizer = Tokenizer.from_file(tokenizer_file)
+        found = types.SimpleNamespace(tokenizer=tokenizer, known={}, last=_last_tokens(tokenizer))
+        # Words may be encoded alone if that makes no difference in a text with all kinds of them.
+        whole = tokenizer.encode(PROBE, add_special_tokens=False).ids
+        found.by_word = next(_by_word([PROBE], found)).tolist() == whole
+        found.known.clear()
+        kept.by_file[tokenizer_file] = found
     return kept.by_file[tokenizer_file]
 
 
 def encode(texts: list[str], tokenizer_file: str) -> Iterator[np.ndarray]:
     """The token ids of each text, without special tokens.
 
-    For tokenizers that lower letters, drop white space and never join text
-    across it: words are then encoded alone, each only once while remembered.
+    Tokenizers that lower letters, drop white space and never join text across it
+    encode each word only once while it is remembered; others encode whole texts.
     """
-    tokenizer, known = _word_ids(tokenizer_file)
-    for text in texts:
-        coded = text.encode("utf-8", "replace")
+    tokenizer = _tokenizer(tokenizer_file)
+    if tokenizer.by_word:
+        yield from _by_word(texts, tokenizer)
+    else:
+        for text in texts:
+            yield np.array(tokenizer.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+
+def _by_word(texts: list[str], tokenizer: types.SimpleNamespace) -> Iterator[np.ndarray]:
+    known = tokenizer.known
+    for batch in _batches(texts):
+        coded = [text.encode("utf-8", "replace") for text in batch]
         # The tokenizer lowers letters itself, but special tokens (<|...|>) are found before that.
-        words = (coded if b"<|" in coded else coded.lower()).split()
-        parts = [known.get(word) for word in words]
-        new = {word for word, part in zip(words, parts) if part is None} if None in parts else set()
-        if len(known) + 2 * len(new) > CACHED_WORDS:
+        words = [(text if b"<|" in text else text.lower()).split() for text in coded]
+        if len(known) > CACHED_WORDS:
             known.clear()
+        new = set().union(*words).difference(known)
         if new:
             # A comma or full stop after an ASCII letter is a token of its own.
             stems = {word: word[:-1] for word in new if word[-1:] in (b",", b".") and word[-2:-1].isalpha()}
-            plain = [word for word in {stems.get(word, word) for word in new} | {b",", b"."} if word not in known]
-            ids = tokenizer.encode_batch_fast([word.decode() for word in plain], add_special_tokens=False)
-            known.update((word, array("I", c.ids).tobytes()) for word, c in zip(plain, ids))
+            plain = {stems.get(word, word) for word in new} | {b",", b"."}
+            known.update(_word_ids(plain.difference(known), tokenizer.tokenizer, tokenizer.last))
             known.update((word, known[stem] + known[word[-1:]]) for word, stem in stems.items())
-            parts = [known[word] if part is None else part for word, part in zip(words, parts)]
-        yield np.frombuffer(b"".join(parts), dtype=np.uint32)
+        for text in words:
+            yield np.frombuffer(b"".join(map(known.__getitem__, text)), dtype=np.uint32)
+
+
+def _last_tokens(tokenizer: object) -> np.ndarray:
+    """For each token id whether it always ends a word (all are False if the vocabulary does not say so)."""
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    last = np.zeros(tokenizer.get_vocab_size(), dtype=bool)
+    if suffix:
+        last[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+    return last
+
+
+def _word_ids(words: Collection[bytes], tokenizer: object, last: np.ndarray) -> Iterator[tuple[bytes, bytes]]:
+    """The ids of each word. Words of letters only are encoded many at a time and parted after their last tokens."""
+    alone = []
+    letters = [word for word in words if word.decode().isalpha() or alone.append(word)]
+    parts = [letters[at:at + JOINED_WORDS] for at in range(0, len(letters), JOINED_WORDS)]
+    joined = [b" ".join(part).decode() for part in parts]
+    for part, coded in zip(parts, tokenizer.encode_batch_fast(joined, add_special_tokens=False)):
+        ids = array("I", coded.ids).tobytes()
+        ends = (4 * (np.flatnonzero(last[np.frombuffer(ids, dtype=np.uint32)]) + 1)).tolist()
+        if len(ends) == len(part):
+            yield from zip(part, map(ids.__getitem__, map(slice, [0, *ends], ends)))
+        else:
+            alone.extend(part)
+    for word, coded in zip(alone, tokenizer.encode_batch_fast([word.decode() for word in alone], add_special_tokens=False)):
+        yield word, array("I", coded.ids).tobytes()
+
+
+def _batches(texts: list[str]) -> Iterator[list[str]]:
+    """Texts in lists of about ``BATCH_CHARS`` characters, so that new words are encoded together."""
+    batch, chars = [], 0
+    for text in texts:
+        batch.append(text)
+        chars += len(text)
+        if chars > BATCH_CHARS:
+            yield batch
+            batch, chars = [], 0
+    if batch:
+        yield batch
 
 
 def write(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = END_ID,
