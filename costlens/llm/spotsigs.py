@@ -1,7 +1,7 @@
 """Document fingerprints from spot signatures.
 
 Very common words ("anchors") mark the spots of a text that carry prose. Each
-anchor and the chain of content words that follows it form one signature;
+run of anchors and the chain of content words that follows it form one signature;
 menus and lists, which have few anchors, count less. Where the chains of the
 anchors leave words out, as in tables, code and other languages, the stretch
 between two anchors is cut at words chosen by their hash, and each piece is a
@@ -23,8 +23,6 @@ from costlens.llm.text import spaced, whole_text, words
 ANCHORS = ["the", "of", "and", "to", "in", "is", "a", "de", "la", "le", "les", "et", "un",
            "die", "der", "und", "den", "el", "que", "los", "en", "y"]
 CHAIN = 2
-# Anchors in a row that a chain steps over; in a longer run the next one counts as content.
-RUN = 20
 # One word in so many, chosen by its hash, starts a new piece of a stretch without anchors.
 PIECE = 8
 # Signs around a word, such as quotes and full stops.
@@ -39,14 +37,15 @@ def signatures(text: str, anchors: list[str] | None = None, chain: int = CHAIN)
     empty and blank texts have the same single signature.
     """
     anchor = "(?:" + "|".join(anchors or ANCHORS) + ")"
-    content = rf"(?:{anchor} +){{0,{RUN}}}+[^ ]++"
+    run = rf"(?:{anchor}(?= )|\^)(?: +{anchor}(?= ))*+"
     bare = F.regexp_replace(F.concat(F.lit(" "), spaced(F.lower(whole_text(text))), F.lit(" ")),
                             rf" {_SIGNS}({anchor}){_SIGNS}(?= )", " $1")
+    # A match takes up its run, so runs of any length are passed once.
     found = F.regexp_extract_all(
         F.concat(F.lit("  ^ "), bare, F.lit(" $" * chain)),
-        F.lit(rf" (?=((?:{anchor}|\^)(?: +{content}){{{chain}}}))"), F.lit(1))
-    # Between the first anchor of a signature and its content words stand only anchors and spaces.
-    plain = F.regexp_replace(F.array_join(found, "\n"), rf" +(?:{anchor} +){{0,{RUN}}}", " ")
+        F.lit(rf" (?=({run}(?: +(?:{anchor} +)*+[^ ]++){{{chain}}})){run}"), F.lit(1))
+    # Anchors between content words belong to the signature after this one.
+    plain = F.regexp_replace(F.array_join(found, "\n"), rf"( +(?!{anchor} )[^ ]++) +(?:{anchor} +)*+", "$1 ")
     found = F.concat(F.split(plain, "\n"), _pieces(bare, anchor, chain))
     return F.sort_array(F.array_distinct(F.transform(found, lambda s: F.xxhash64(s))))
 
