@@ -36,8 +36,9 @@ def shard_placement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials left in documents: where they stand and how sure the forest is."""
-    forest = credentials.train(credentials.starter_findings(spark))
-    return credentials.scan(read_table(spark, tables_dir, "documents"), forest)
+    documents = read_table(spark, tables_dir, "documents")
+    judge = credentials.train(credentials.starter_findings(spark), credentials.common_words(documents))
+    return credentials.scan(documents, judge)
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
