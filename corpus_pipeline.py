@@ -28,7 +28,8 @@ def simhash_near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def secret_scans(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove credentials from the texts."""
-    return credentials.redact(docs, credentials.train(credentials.starter_findings(spark)))
+    judge = credentials.train(credentials.starter_findings(spark), credentials.common_words(docs))
+    return credentials.redact(docs, judge)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
