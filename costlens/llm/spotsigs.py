@@ -14,15 +14,19 @@ of built-in string functions whatever its length.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlens.llm.text import spaced, whole_text, words
+from costlens.session import cut_lineage
 
 # The most frequent function words of English, French, German and Spanish.
 ANCHORS = ["the", "of", "and", "to", "in", "is", "a", "de", "la", "le", "les", "et", "un",
            "die", "der", "und", "den", "el", "que", "los", "en", "y"]
 CHAIN = 2
+THRESHOLD = 0.8
 # One word in so many, chosen by its hash, starts a new piece of a stretch without anchors.
 PIECE = 8
 # Signs around a word, such as quotes and full stops.
@@ -74,3 +78,39 @@ def likeness(left: str, right: str) -> Column:
 def sign(docs: DataFrame, text: str = "text", signature_set: str = "signatures") -> DataFrame:
     """Add the signature set of every whole text."""
     return docs.withColumn(signature_set, signatures(text))
+
+
+def similar(signed: DataFrame, threshold: float = THRESHOLD, doc_id: str = "doc_id",
+            signature_set: str = "signatures") -> tuple[DataFrame, DataFrame]:
+    """All pairs of different texts that are at least ``threshold`` alike, and who has which text.
+
+    Documents with equal signature sets are one class, named by its smallest id.
+    Returns the pairs ``a``, ``b``, ``likeness`` of classes, and the members
+    ``doc_id``, ``class_id``. Documents without an id are left out.
+
+    Two sets that are so alike differ little in length and share one of their
+    rarest signatures. Classes therefore meet only inside partitions by length, each
+    as wide as the threshold allows, over a rare signature. What is left is compared.
+    """
+    sets = signed.select(F.col(doc_id).alias("doc_id"), F.col(signature_set).alias("signatures")).where("doc_id is not null")
+    classes = cut_lineage(sets.groupBy("signatures").agg(F.min("doc_id").alias("class_id")))
+    members = sets.join(classes, "signatures").select("doc_id", "class_id")
+    found = classes.select("class_id", F.explode("signatures").alias("signature"))
+    counts = found.groupBy("signature").agg(F.count(F.lit(1)).alias("classes"))
+    ranked = found.join(counts, "signature").groupBy("class_id").agg(
+        F.sort_array(F.collect_list(F.struct("classes", "signature"))).getField("signature").alias("ranked"))
+    size = F.size("ranked")
+    # Of alike sets, at most this many signatures of either are not in the other; one more must be common.
+    rare = F.slice("ranked", F.lit(1), (size - F.ceil(size * threshold - 1e-9) + 1).cast("int"))
+    length = F.floor(F.log(size.cast("double")) / -math.log(threshold))
+    rows = ranked.select("class_id", size.alias("size"), length.alias("length"), F.explode(rare).alias("signature"))
+    shorter = rows.select("*", F.explode(F.array(F.col("length"), F.col("length") + 1)).alias("partition")).alias("a")
+    longer = rows.withColumn("partition", F.col("length")).alias("b")
+    pairs = shorter.join(longer, ["signature", "partition"]).where(
+        (F.struct("a.size", "a.class_id") < F.struct("b.size", "b.class_id"))
+        & (F.col("a.size") >= F.col("b.size") * threshold - 1e-9)).select(
+        F.col("a.class_id").alias("a"), F.col("b.class_id").alias("b")).distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(classes.select(F.col("class_id").alias(side), F.col("signatures").alias(f"set_{side}")), side)
+    pairs = pairs.select("a", "b", likeness("set_a", "set_b").alias("likeness"))
+    return pairs.where(F.col("likeness") >= threshold), members
