@@ -52,7 +52,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to ``documents`` and return the packed sequences."""
+    """Apply all stages to ``documents`` and return the packed sequences.
+
+    Texts that are null or empty fail the quality rules. Null sources and languages are
+    values of their own. Of rows that repeat an id one stays; an empty table gives no
+    sequences. Further columns travel along, whatever their names.
+    """
     docs = read_table(spark, tables_dir, "documents")
     folder = new_work_dir(spark, "corpus-pipeline")
     for number, (_, stage) in enumerate(STAGES):
