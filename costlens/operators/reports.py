@@ -425,3 +425,37 @@ def cluster_node_samples(history: DataFrame, timeline: DataFrame, prefix: str) -
              .select("cluster_id", "cluster_name").distinct())
     return (timeline.join(pairs, "cluster_id", "inner")
             .select("cluster_name", *timeline.columns))
+
+
+def job_outages(runs: DataFrame) -> DataFrame:
+    """When each job broke, how many runs failed in a row, and how long until one succeeded again.
+
+    ``runs`` are enriched runs with their ``end_time``. Runs that neither failed nor
+    succeeded are passed over; an outage that still lasts has no recovery.
+
+    Each day of a job is put in order by itself. Outages inside a day are then
+    complete, and only what touches the edges of a day is joined along the job's
+    days, so a job with very many runs is spread over tasks.
+    """
+    job = ["workspace_id", "job_id", "job_name"]
+    failed = F.col("result_state") == "FAILED"
+    before = Window.partitionBy(*job, "usage_date").orderBy("start_time", "run_id").rowsBetween(Window.unboundedPreceding, -1)
+    events = runs.where(F.col("result_state").isin("FAILED", "SUCCESS") & F.col("start_time").isNotNull())
+    events = events.withColumn("part", F.coalesce(F.count_if(~failed).over(before), F.lit(0)))
+    parts = events.groupBy(*job, "usage_date", "part").agg(
+        F.count_if(failed).alias("failed_runs"),
+        F.min(F.when(failed, F.struct("start_time", "run_id"))).alias("first"),
+        F.max(F.when(failed, F.struct("start_time", "run_id", "state_message"))).alias("last"),
+        F.max(F.when(~failed, F.struct("start_time", "run_id", "end_time"))).alias("success"))
+    at_edge = (F.col("part") == 0) | F.col("success").isNull()
+    earlier = Window.partitionBy(*job).orderBy("usage_date", "part").rowsBetween(Window.unboundedPreceding, -1)
+    joined = parts.where(at_edge).withColumn("outage", F.coalesce(F.count("success").over(earlier), F.lit(0))).groupBy(
+        *job, "outage").agg(F.sum("failed_runs").alias("failed_runs"), F.min("first").alias("first"), F.max("last").alias("last"),
+                            F.max("success").alias("success"))
+    outages = parts.where(~at_edge).select(joined.drop("outage").columns).unionByName(joined.drop("outage"))
+    started, recovered = F.col("first")["start_time"], F.col("success")["end_time"]
+    return outages.where("failed_runs > 0").select(
+        "workspace_id", F.col("first")["run_id"].alias("first_failed_run_id"), "job_id", "job_name", "failed_runs",
+        F.col("last")["state_message"].alias("last_message"), started.alias("started_at"),
+        F.col("success")["run_id"].alias("recovered_run_id"), recovered.alias("recovered_at"),
+        (recovered - started).alias("outage_ms"))

@@ -339,6 +339,13 @@ def failures_by_cluster(spark: SparkSession, tables_dir: str, start: str = PERIO
     return reports.failures_by_cluster(v.tasks_enriched, v.clusters_latest, start, end)
 
 
+def job_outages(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """When each job broke, how many runs failed in a row, and how long until one succeeded again."""
+    v = _views(spark, tables_dir, warehouse)
+    ends = v.runs.select("workspace_id", "run_id", "end_time")
+    return reports.job_outages(v.runs_enriched.join(ends, ["workspace_id", "run_id"]))
+
+
 def active_jobs(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Distinct jobs that ran tasks, per workspace name."""
     return reports.active_jobs(_views(spark, tables_dir, warehouse).job_duration)
