@@ -34,6 +34,8 @@ SAMPLE = 20_000
 # Shingles unpacked to bits at once, and the longest run of candidates compared by shifting.
 _CHUNK = 65_536
 _SHORT_RUN = 64
+# A key that more fingerprints share is split by further bits.
+MOST_SHARED = 50_000
 # Relative cost of moving one row and of comparing one pair.
 _ROW_COST, _PAIR_COST = 1.0, 0.02
 
@@ -164,6 +166,30 @@ def _links(keys: np.ndarray, codes: np.ndarray, nodes: np.ndarray, distance: int
     return pd.DataFrame({"a": a, "b": b})
 
 
+def _split(rows: DataFrame, distance: int) -> DataFrame:
+    """Split the ``key`` of rows that very many fingerprints share, as long as that saves comparisons.
+
+    The 64 bits are dealt into ``distance + 1`` hands. Fingerprints within the distance
+    agree on all bits of at least one hand, so they still share a key afterwards. Each
+    turn deals the bits differently. A crowd that is alike throughout stays together:
+    splitting would only repeat it, and comparing it is quick as most of it links at once.
+    """
+    unsplit, before, turn = rows, float("inf"), 0
+    while True:
+        shared = cut_lineage(rows.groupBy("key").agg(F.count(F.lit(1)).alias("codes")).filter(F.col("codes") > MOST_SHARED))
+        pairs = shared.agg(F.sum(F.col("codes").cast("double") * F.col("codes"))).first()[0] or 0.0
+        if not pairs:
+            return rows
+        if pairs >= before:
+            return unsplit
+        hands = [[b for b in range(64) if b * (2 * turn + 1) % 64 % (distance + 1) == hand] for hand in range(distance + 1)]
+        finer = F.array(*[F.xxhash64("key", F.lit(n), F.col("code").bitwiseAND(F.lit(mask)))
+                          for n, mask in enumerate(_masks([(hand, 0) for hand in hands]))])
+        unsplit, before, turn = rows, pairs, turn + 1
+        rows = rows.join(shared, "key", "left").select(
+            F.explode(F.when(F.col("codes").isNull(), F.array("key")).otherwise(finer)).alias("key"), "code", "node")
+
+
 def links(codes: DataFrame, distance: int = DISTANCE) -> DataFrame:
     """Links ``a``, ``b`` that connect all rows (``code``, ``node``) within ``distance`` bits.
 
@@ -203,7 +229,7 @@ def links(codes: DataFrame, distance: int = DISTANCE) -> DataFrame:
         if held:
             yield compared()
 
-    rows = codes.select(key, "code", "node").repartition("key").sortWithinPartitions("key")
+    rows = _split(codes.select(key, "code", "node"), distance).repartition("key").sortWithinPartitions("key")
     return rows.mapInPandas(compare, "a bigint, b bigint")
 
 

@@ -94,11 +94,16 @@ def base_failed(measures: str = "measures") -> Column:
     return (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n_words)
 
 
-def _text_key(text: str, host: str) -> Column:
-    """Equal texts of one host share a key, a verdict and one count."""
+def _text_hash(text: str, host: str) -> Column:
+    """Equal texts of one host share a hash and count once."""
     return F.xxhash64(F.col(host), whole_text(text))
 
 
+def _text_key(text: str, host: str) -> Column:
+    """The key under which ``repeated_lines`` lists a text."""
+    return F.xxhash64(_text_hash(text, host))
+
+
 def repeated_lines(docs: DataFrame, text: str = "text", host: str = "source",
                    max_documents: int = MAX_DOCUMENTS, max_share: float = MAX_HOST_SHARE) -> DataFrame:
     """Lines to remove from each text: ``text_key``, their hashes ``removed``, and ``removed_chars``.
@@ -106,15 +111,18 @@ def repeated_lines(docs: DataFrame, text: str = "text", host: str = "source",
     A line goes if more than ``max_documents`` different texts of its host
     hold it, and more than ``max_share`` of them. Exact copies of a text count
     once. A null host is a host of its own.
+
+    The key is hashed anew after the rows are grouped, so that a join with it deals both
+    sides out itself and Spark can split the copies of one text over several tasks.
     """
     line = F.transform(_lines(whole_text(text)), lambda x: F.struct(
         _line_hash(x).alias("line"), F.length(x).alias("chars")))
-    texts = docs.select(F.col(host).alias("host"), _text_key(text, host).alias("text_key"), line.alias("lines"))
-    lines = texts.select("host", "text_key", F.posexplode("lines").alias("at", "x")).select(
-        "host", "text_key", "at", "x.*")
-    sizes = docs.select(F.col(host).alias("host"), _text_key(text, host).alias("text_key")).groupBy("host").agg(
-        F.countDistinct("text_key").alias("host_documents"))
-    counts = lines.groupBy("host", "line").agg(F.countDistinct("text_key").alias("documents"))
+    texts = docs.select(F.col(host).alias("host"), _text_hash(text, host).alias("text_hash"), line.alias("lines"))
+    lines = texts.select("host", "text_hash", F.posexplode("lines").alias("at", "x")).select(
+        "host", "text_hash", "at", "x.*")
+    sizes = docs.select(F.col(host).alias("host"), _text_hash(text, host).alias("text_hash")).groupBy("host").agg(
+        F.countDistinct("text_hash").alias("host_documents"))
+    counts = lines.groupBy("host", "line").agg(F.countDistinct("text_hash").alias("documents"))
     common = counts.filter(F.col("documents") > max_documents).alias("c").join(
         sizes.alias("s"), F.col("c.host").eqNullSafe(F.col("s.host"))).filter(
         F.col("documents") > max_share * F.col("host_documents")).select("c.host", "line")
@@ -122,9 +130,9 @@ def repeated_lines(docs: DataFrame, text: str = "text", host: str = "source",
         common.alias("c"),
         (F.col("l.line") == F.col("c.line")) & F.col("l.host").eqNullSafe(F.col("c.host")), "left_semi")
     # A set, because exact copies bring the same lines again.
-    hit = hit.groupBy("text_key").agg(F.collect_set(F.struct("at", "line", "chars")).alias("hit"))
+    hit = hit.groupBy("text_hash").agg(F.collect_set(F.struct("at", "line", "chars")).alias("hit"))
     return hit.select(
-        "text_key", F.array_distinct("hit.line").alias("removed"),
+        F.xxhash64("text_hash").alias("text_key"), F.array_distinct("hit.line").alias("removed"),
         F.aggregate("hit", F.lit(0).cast("bigint"), lambda total, x: total + x.chars).alias("removed_chars"))
 
 
