@@ -22,11 +22,14 @@ from pyspark.sql import functions as F
 from costlens.llm.text import whole_text
 from costlens.session import cut_lineage, new_work_dir
 
-# Runs of these ASCII characters part the words; every other character belongs to one.
-SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Runs of ASCII characters other than letters and digits part the words; every other character belongs to one.
+# They are named one by one: Java then looks each character up in a table, where ranges are tried in turn.
+SEPARATORS = "[" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 WINDOW = 10
 # Test words, or phrases, are sent to every executor up to this number; beyond it Spark shuffles them.
 BROADCAST_ROWS = 200_000
+# Texts that may hold a phrase are sent to every executor as remainders by this number, so there are never more.
+TEXT_MARKS = 1_000_000
 
 _DOCUMENT = ["doc_id", "version"]
 
@@ -63,11 +66,13 @@ def build(docs: DataFrame, vocabulary: DataFrame, doc_id: str = "doc_id", text:
 
     ``vocabulary`` names the words to index: ``word`` and its number ``term``.
     ``version`` tells apart texts that share an id (rows with equal id and text
-    are one document). ``at`` counts words from 0.
+    are one document). ``at`` counts words from 0. Each row of ``docs`` also has one
+    posting without a ``term``, behind its last word: its ``at`` is the number of words.
     """
     words = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(whole_text(text)).alias("version"),
-                        F.posexplode(terms(text)).alias("at", "found"))
-    known = _bounded(vocabulary.withColumn("code", F.xxhash64("word")))
+                        F.posexplode(F.array_append(terms(text), F.lit(""))).alias("at", "found"))
+    end = docs.sparkSession.range(1).select(F.lit("").alias("word"), F.lit(None).cast("int").alias("term"))
+    known = _bounded(vocabulary.select("word", "term").union(end).withColumn("code", F.xxhash64("word")))
     # Numbers are compared first and texts only where they agree.
     postings = words.join(known, (F.xxhash64("found") == F.col("code")) & (F.col("found") == F.col("word")))
     folder = new_work_dir(docs.sparkSession, "postings")
@@ -130,7 +135,10 @@ def _complete(postings: DataFrame, wanted: DataFrame, found: DataFrame, slack: i
     asked = runs.select(*_DOCUMENT, "item_id", "shift", F.explode(asked).alias("word")).join(_bounded(items), ["item_id", "word"])
     asked = asked.select("*", F.explode(F.sequence(F.lit(-slack), F.lit(slack))).alias("move")).select(
         "*", (F.col("word") + F.col("shift") + F.col("move")).alias("at")).alias("a")
-    met = asked.join(postings.alias("p"), _same_document("a", "p") & (F.col("a.at") == F.col("p.at"))
+    # Few texts are left, so the postings of most others need no shuffle.
+    mark = F.pmod("version", F.lit(TEXT_MARKS))
+    near = postings.join(F.broadcast(found.select(mark.alias("mark")).distinct()), mark == F.col("mark"), "left_semi")
+    met = asked.join(near.alias("p"), _same_document("a", "p") & (F.col("a.at") == F.col("p.at"))
                      & (F.col("a.term") == F.col("p.term")), "left_semi")
     met = met.groupBy(*_DOCUMENT, "item_id", "shift").agg(F.collect_set("word").alias("met")).alias("m")
     whole = runs.alias("r").join(met, _same_document("r", "m") & (F.col("r.item_id") == F.col("m.item_id"))
@@ -141,16 +149,23 @@ def _complete(postings: DataFrame, wanted: DataFrame, found: DataFrame, slack: i
         *_DOCUMENT, "item_id", "run.phrase", (F.col("run.phrase") + F.col("shift")).alias("start"), "run.size")
 
 
-def matches(docs: DataFrame, items: DataFrame, size: int = WINDOW, slack: int = 0, doc_id: str = "doc_id",
-            text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
-    """Index ``docs`` for the words of ``items`` and search every run of ``size`` words of each item."""
-    found = cut_lineage(phrases(items, item_id, item_text, size))
+def numbered_phrases(items: DataFrame, item_id: str = "item_id", text: str = "text",
+                     size: int = WINDOW) -> tuple[DataFrame, DataFrame]:
+    """The vocabulary of a test set, as ``build`` takes it, and its phrases, as ``search`` takes them."""
+    found = cut_lineage(phrases(items, item_id, text, size))
     words = found.select(F.explode("words").alias("word")).distinct()
     # The test set is the small side: its words are numbered in one task.
     vocabulary = cut_lineage(words.select("word", F.row_number().over(Window.orderBy("word")).alias("term")))
     numbered = found.select("item_id", "phrase", F.posexplode("words").alias("offset", "word")).join(vocabulary, "word")
     wanted = cut_lineage(numbered.groupBy("item_id", "phrase").agg(
         F.sort_array(F.collect_list(F.struct("offset", "term"))).getField("term").alias("terms")))
+    return vocabulary, wanted
+
+
+def matches(docs: DataFrame, items: DataFrame, size: int = WINDOW, slack: int = 0, doc_id: str = "doc_id",
+            text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+    """Index ``docs`` for the words of ``items`` and search every run of ``size`` words of each item."""
+    vocabulary, wanted = numbered_phrases(items, item_id, item_text, size)
     return search(build(docs, vocabulary, doc_id, text), wanted, slack)
 
 
@@ -162,14 +177,14 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW, doc_id:
     phrase of an item), ``items`` (sorted ids, as text, of the items with such a
     phrase). Null and empty texts have no words. Repeated rows each get a row.
     """
-    found = cut_lineage(matches(docs, items, size, doc_id=doc_id, text=text))
+    vocabulary, wanted = numbered_phrases(items, size=size)
+    postings = build(docs, vocabulary, doc_id, text)
+    found = cut_lineage(search(postings, wanted))
     hits = found.select(*_DOCUMENT, F.explode(F.sequence("start", F.col("start") + F.col("size") - 1)).alias("at"))
     hits = hits.distinct().groupBy(*_DOCUMENT).agg(F.count(F.lit(1)).alias("n_hit"))
     items_hit = found.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
     both = hits.alias("h").join(items_hit.alias("i"), _same_document("h", "i")).select("h.*", "items")
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(whole_text(text)).alias("version"),
-                       F.regexp_count(whole_text(text), F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
-                       .cast("bigint").alias("n_words"))
+    rows = postings.filter("term is null").select(*_DOCUMENT, F.col("at").cast("bigint").alias("n_words"))
     return rows.alias("d").join(both.alias("b"), _same_document("d", "b"), "left").select(
         "d.doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))

@@ -61,6 +61,16 @@ def test_empty_tables(spark):
     assert [(r.n_words, r.n_hit, r["items"]) for r in phrase_index.contamination(docs, items.limit(0)).collect()] == [(2, 0, [])]
 
 
+def test_texts_are_split_once(spark):
+    # Words are counted while the index is written; searching each text again for them took half of all the time.
+    docs = spark.createDataFrame([(1, "One, two; THREE"), (1, "One, two; THREE"), (2, None)], "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, "two three")], "item_id bigint, text string")
+    found = phrase_index.contamination(docs, items)
+    assert sorted((r.doc_id, r.n_words, r.n_hit) for r in found.collect()) == [(1, 3, 2), (1, 3, 2), (2, 0, 0)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_extract_all" not in plan and "split(" not in plan
+
+
 def test_search_without_broadcasts(spark, monkeypatch):
     docs = spark.createDataFrame([(i, _chatter(i, 40)) for i in range(9)], "doc_id bigint, text string")
     items = spark.createDataFrame(ITEMS, "item_id bigint, text string")
